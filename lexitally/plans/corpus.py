@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from lexitally.operators.counts import count_terms, count_terms_by
 from lexitally.operators.tokens import MIN_LENGTH, words
 from lexitally.sources.folder import CorpusFolder
-from lexitally.sources.lists import StopList, load_skip_patterns, load_stop_list
+from lexitally.session import memoized
+from lexitally.sources.lists import StopList, load_skip_patterns, load_stop_list, stop_list_entries
 from lexitally.sources.tables import CorpusTables
 
 DEFAULT_LIST = "default"
@@ -43,6 +44,10 @@ class Corpus:
         self.spark = spark
         self.tables = CorpusTables(spark, tables_dir)
         self.folder = CorpusFolder(self.tables.files, self.tables.lines, as_of)
+        self.folder.count_files = lambda: memoized(
+            spark, [self.tables.path("corpus_files")], ("current_files", str(self.folder.as_of)),
+            lambda: self.folder.files.count(),
+        )
         self.stop_list_name = stop_list
         self.pattern_list_name = patterns
         self.min_length = min_length
@@ -59,13 +64,22 @@ class Corpus:
     def stop(self) -> StopList | None:
         if self.stop_list_name is None:
             return None
-        return load_stop_list(self.tables.stop_lists, self.stop_list_name)
+        name = self.stop_list_name
+        size = memoized(
+            self.spark, [self.tables.path("stop_lists")], ("stop_list", name),
+            lambda: load_stop_list(self.tables.stop_lists, name).size,
+        )
+        return StopList(name, stop_list_entries(self.tables.stop_lists, name).select("term"), size)
 
     @cached_property
     def patterns(self) -> list[str] | None:
         if self.pattern_list_name is None:
             return None
-        return load_skip_patterns(self.tables.skip_patterns, self.pattern_list_name).patterns
+        name = self.pattern_list_name
+        return memoized(
+            self.spark, [self.tables.path("skip_patterns")], ("patterns", name),
+            lambda: load_skip_patterns(self.tables.skip_patterns, name).patterns,
+        )
 
     def words(self, with_pos: bool = False, columns: Sequence[str] = (), stop: StopList | DataFrame | None | str = "rules") -> DataFrame:
         """Kept words of current lines, keyed by file: file_id, line_no, [pos], word, columns..."""

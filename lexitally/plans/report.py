@@ -20,7 +20,6 @@ whose marker matches the current inputs is reused; any other stage is rewritten
 from __future__ import annotations
 
 import hashlib
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +29,7 @@ from lexitally.functions.text import report_label, report_line
 from lexitally.operators.counts import sum_counts
 from lexitally.operators.ranking import top_terms, top_terms_by
 from lexitally.plans.corpus import Corpus
-from lexitally.session import _hadoop_path, broadcast_if_small, fresh_dir, path_exists
+from lexitally.session import broadcast_if_small, fresh_dir, listing_fingerprint, path_exists
 from lexitally.sinks.text import write_counts, write_report, write_reports_by
 
 K = 100
@@ -102,24 +101,8 @@ def report_rows(corpus_ranked: DataFrame, doc_ranked: DataFrame) -> DataFrame:
 
 
 def input_fingerprint(spark: SparkSession, paths: Sequence[str], params: dict) -> str:
-    """Hash of the input files' names, sizes and modification times, and the parameters.
-
-    Uses the file system listing only, so it costs no scan of the data.
-    """
-    h = hashlib.sha256(json.dumps(params, sort_keys=True, default=str).encode())
-    for p in paths:
-        fs, hp = _hadoop_path(spark, p)
-        if not fs.exists(hp):
-            h.update(f"{p}:missing".encode())
-            continue
-        it = fs.listFiles(hp, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
-    return h.hexdigest()
+    """Fingerprint of a stage's inputs: the file listing of `paths` and the parameters."""
+    return listing_fingerprint(spark, paths, params)
 
 
 class StageLog:

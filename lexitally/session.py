@@ -8,7 +8,10 @@ its own before calling in.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,3 +89,39 @@ def broadcast_if_small(df: DataFrame, rows: int | None = None, max_rows: int = B
     """
     n = df.count() if rows is None else rows
     return F.broadcast(df) if n <= max_rows else df
+
+
+def listing_fingerprint(spark: SparkSession, paths: Sequence[str], params: dict | None = None) -> str:
+    """Hash of the files under `paths` (names, sizes, modification times) and `params`.
+
+    Uses the file system listing only, so it costs no scan of the data. Any rewrite of an
+    input changes the fingerprint.
+    """
+    h = hashlib.sha256(json.dumps(params or {}, sort_keys=True, default=str).encode())
+    for p in paths:
+        fs, hp = _hadoop_path(spark, p)
+        if not fs.exists(hp):
+            h.update(f"{p}:missing".encode())
+            continue
+        it = fs.listFiles(hp, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode())
+    return h.hexdigest()
+
+
+_MEMO: dict[tuple, object] = {}
+
+
+def memoized(spark: SparkSession, inputs: Sequence[str], key: tuple, compute: Callable[[], object]):
+    """Small results (a validated list, a row count) reused while their input files are unchanged.
+
+    The key includes a listing fingerprint of `inputs`, so a rewritten input is recomputed.
+    """
+    k = (id(spark), key, listing_fingerprint(spark, inputs))
+    if k not in _MEMO:
+        _MEMO[k] = compute()
+    return _MEMO[k]

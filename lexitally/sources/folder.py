@@ -78,9 +78,15 @@ def folder_snapshot(files: DataFrame, as_of=None) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame, columns=("text",)) -> DataFrame:
-    """Each delivered line once, with a byte-order mark opening line 1 removed."""
+    """Each delivered line once, with a byte-order mark opening line 1 removed.
+
+    Copies of a line are equal in every column, so de-duplicating whole rows keeps exactly
+    one row per (file_id, line_no). Whole-row ``distinct`` runs as a hash aggregate with a
+    map-side partial step; keying on (file_id, line_no) alone would need ``first(text)``,
+    which Spark can only evaluate with a sort-based aggregate.
+    """
     keep = ["file_id", "line_no", *[c for c in columns if c not in ("file_id", "line_no")]]
-    out = lines.select(*keep).dropDuplicates(["file_id", "line_no"])
+    out = lines.select(*keep).distinct()
     if "text" in keep:
         out = out.withColumn("text", strip_bom("text", "line_no"))
     return out
@@ -98,6 +104,7 @@ class CorpusFolder:
         self.all_lines = lines
         self.as_of = as_timestamp(as_of)
         self._n_files: int | None = None
+        self.count_files = lambda: self.files.count()
 
     @property
     def files(self) -> DataFrame:
@@ -106,7 +113,7 @@ class CorpusFolder:
     @property
     def n_files(self) -> int:
         if self._n_files is None:
-            self._n_files = self.files.count()
+            self._n_files = self.count_files()
         return self._n_files
 
     def file_side(self, *columns: str) -> DataFrame:
