@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lexitally.operators.counts import count_terms, count_terms_by
 from lexitally.operators.tokens import MIN_LENGTH, words
 from lexitally.sources.folder import CorpusFolder
-from lexitally.session import memoized
+from lexitally.session import ensure_checkpoint_dir, memoized
 from lexitally.sources.lists import StopList, load_skip_patterns, load_stop_list, stop_list_entries
 from lexitally.sources.tables import CorpusTables
 
@@ -96,6 +96,15 @@ class Corpus:
         """file_id, word, cnt over current documents."""
         return count_terms_by(self.words(), ["file_id"])
 
+    def stored(self, df: DataFrame) -> DataFrame:
+        """Compute `df` once into the shared checkpoint folder, for plans that read it repeatedly.
+
+        A reliable checkpoint survives the loss of the executors that computed it and cuts
+        the lineage, so later stages neither recompute the tokenization nor depend on it.
+        """
+        ensure_checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     def counts_by_doc(self) -> DataFrame:
         """path, word, cnt over current documents (counted by file, then named)."""
         return self.folder.attach(self.counts_by_file(), "path").select("path", "word", "cnt")

@@ -171,7 +171,7 @@ def tfidf_top_terms_by_doc(spark: SparkSession, tables_dir: str, k: int = 10) ->
     from pyspark.sql import Window
 
     corpus = Corpus(spark, tables_dir)
-    per_file = corpus.counts_by_file()
+    per_file = corpus.stored(corpus.counts_by_file())
     n = _n_documents_with_words(per_file)
     docs = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
     total = F.sum("cnt").over(Window.partitionBy("file_id"))
@@ -186,7 +186,7 @@ def tfidf_top_terms_by_doc(spark: SparkSession, tables_dir: str, k: int = 10) ->
 def stop_word_candidates(spark: SparkSession, tables_dir: str, min_share: float = 0.5) -> DataFrame:
     """Words present in at least `min_share` of the documents with words."""
     corpus = Corpus(spark, tables_dir)
-    per_file = corpus.counts_by_file()
+    per_file = corpus.stored(corpus.counts_by_file())
     n = _n_documents_with_words(per_file)
     df = _df(per_file, doc="file_id")
     if n == 0:
@@ -327,7 +327,8 @@ COVERAGE_KS = (10, 100, 1000, 10000)
 
 def top_terms_coverage(spark: SparkSession, tables_dir: str, ks=COVERAGE_KS) -> DataFrame:
     """Share of kept occurrences covered by the top k words, for several k."""
-    counts = Corpus(spark, tables_dir).counts()
+    corpus = Corpus(spark, tables_dir)
+    counts = corpus.stored(corpus.counts())
     totals = counts.agg(F.count(F.lit(1)).alias("n"), F.sum("cnt").alias("total")).first()
     n, total = int(totals["n"]), int(totals["total"] or 0)
     top = _top(counts, max(ks))

@@ -29,7 +29,14 @@ from lexitally.functions.text import report_label, report_line
 from lexitally.operators.counts import sum_counts
 from lexitally.operators.ranking import top_terms, top_terms_by
 from lexitally.plans.corpus import Corpus
-from lexitally.session import broadcast_if_small, fresh_dir, listing_fingerprint, path_exists
+from lexitally.session import (
+    broadcast_if_small,
+    fresh_dir,
+    listing_fingerprint,
+    path_exists,
+    read_small_file,
+    write_small_file,
+)
 from lexitally.sinks.text import write_counts, write_report, write_reports_by
 
 K = 100
@@ -113,15 +120,10 @@ class StageLog:
         self.root = f"{output_dir}/_stages"
 
     def finished(self, stage: str, fingerprint: str) -> bool:
-        path = f"{self.root}/{stage}"
-        if not path_exists(self.spark, path):
-            return False
-        rows = self.spark.read.schema("fingerprint STRING").json(path).collect()
-        return len(rows) == 1 and rows[0]["fingerprint"] == fingerprint
+        return read_small_file(self.spark, f"{self.root}/{stage}") == fingerprint
 
     def mark(self, stage: str, fingerprint: str) -> None:
-        marker = self.spark.createDataFrame([(fingerprint,)], "fingerprint STRING")
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/{stage}")
+        write_small_file(self.spark, f"{self.root}/{stage}", fingerprint)
 
 
 # --- the job -------------------------------------------------------------------------

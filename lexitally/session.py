@@ -67,18 +67,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    """Rename within one file system (atomic on HDFS)."""
-    fs, s = _hadoop_path(spark, src)
-    _, d = _hadoop_path(spark, dst)
-    return bool(fs.rename(s, d))
+def write_small_file(spark: SparkSession, path: str, content: str) -> None:
+    """Write (or rewrite) a small text file, such as a stage marker.
 
+    A reader that catches the file half written sees content that matches nothing and
+    treats the stage as unfinished, which is the safe reading.
+    """
+    fs, hpath = _hadoop_path(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(content.encode("utf-8")))
+    finally:
+        out.close()
 
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created earlier in the same run."""
+
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """Content of a small text file, or None when it does not exist."""
     fs, hpath = _hadoop_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def broadcast_if_small(df: DataFrame, rows: int | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

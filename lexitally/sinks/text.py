@@ -27,16 +27,25 @@ def write_report(ranked: DataFrame, path: str, mode: str = "errorifexists", line
     ranked.select(rank, line).coalesce(1).sortWithinPartitions(rank).select(line).write.mode(mode).text(path)
 
 
+def _write_parallelism(df: DataFrame) -> int:
+    try:
+        return max(1, df.sparkSession.sparkContext.defaultParallelism)
+    except Exception:
+        return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def write_reports_by(ranked: DataFrame, path: str, by: str = "label", mode: str = "errorifexists",
                      line: str = "line", rank: str = "rank") -> None:
     """Write one text file per value of `by` (folder ``by=<value>``), lines in rank order.
 
     All rows of one report are sent to one task by hashing `by`; a report has at most k
-    rows, so no task receives more than its share of reports.
+    rows, so no task receives more than its share of reports. The number of writing
+    tasks is the cluster's default parallelism: the cost of this write is one file per
+    report, so it is spread over every core rather than coalesced by data size.
     """
     (
         ranked.select(by, rank, line)
-        .repartition(by)
+        .repartition(_write_parallelism(ranked), by)
         .sortWithinPartitions(by, rank)
         .select(by, line)
         .write.mode(mode)
