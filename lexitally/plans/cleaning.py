@@ -27,10 +27,11 @@ current_files AS (
   WHERE rn = 1 AND action <> 'delete'
     AND NOT (starts_with(file_name, '_') OR starts_with(file_name, '.'))),
 distinct_lines AS (
-  SELECT file_id, line_no, any_value(text) AS text, any_value(written_at) AS written_at
+  SELECT file_id, line_no, any_value(text) AS text, any_value(written_at) AS written_at,
+         any_value(landed_at) AS landed_at
   FROM corpus_lines GROUP BY file_id, line_no),
 docs AS (
-  SELECT c.path, c.file_name, c.file_id, l.line_no, l.written_at,
+  SELECT c.path, c.file_name, c.file_id, l.line_no, l.written_at, l.landed_at,
          CASE WHEN l.line_no = 1 AND starts_with(l.text, chr(65279)) THEN substr(l.text, 2)
               ELSE l.text END AS text
   FROM distinct_lines l JOIN current_files c USING (file_id))
@@ -55,7 +56,7 @@ stop_terms AS (
   SELECT DISTINCT entry AS term FROM stop_lists
   WHERE list_name = 'default' AND NOT regexp_full_match(entry, '\s*')),
 clean_arrays AS (
-  SELECT path, line_no, written_at,
+  SELECT path, file_id, line_no, written_at, landed_at,
          regexp_split_to_array(
            trim(regexp_replace(lower(text), '[[:punct:]]', ' ', 'g'),
                 ' ' || chr(9) || chr(10) || chr(13) || chr(12)),
@@ -63,11 +64,12 @@ clean_arrays AS (
   FROM docs WHERE text IS NOT NULL),
 pieces AS (
   SELECT * FROM (
-    SELECT path, line_no, written_at, generate_subscripts(arr, 1) AS pos, unnest(arr) AS word
+    SELECT path, file_id, line_no, written_at, landed_at, generate_subscripts(arr, 1) AS pos,
+           unnest(arr) AS word
     FROM clean_arrays)
   WHERE word <> ''),
 words AS (
-  SELECT path, line_no, written_at, pos, word FROM pieces
+  SELECT path, file_id, line_no, written_at, landed_at, pos, word FROM pieces
   WHERE length(word) >= 3
     AND NOT regexp_full_match(word, '[-+]?[0-9]*')
     AND word NOT IN (SELECT term FROM stop_terms))
