@@ -220,12 +220,14 @@ def vocabulary_stats_by_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_hapax(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words occurring exactly once in the corpus, with their path and line."""
     corpus = Corpus(spark, tables_dir)
+    # A word kept once has a single occurrence, so the minimum file and line are that
+    # occurrence's; plain min aggregates keep this a hash aggregate.
     once = (
         corpus.words()
         .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("file_id", "line_no")).alias("at"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("file_id").alias("file_id"), F.min("line_no").alias("line_no"))
         .filter(F.col("n") == 1)
-        .select("word", F.col("at.file_id").alias("file_id"), F.col("at.line_no").alias("line_no"))
+        .select("word", "file_id", "line_no")
     )
     return corpus.folder.attach(once, "path").select("word", "path", "line_no")
 

@@ -122,13 +122,13 @@ def late_landings(spark: SparkSession, tables_dir: str, max_delay_seconds: int =
 
 
 def _line_deliveries(lines: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no): copies, first landing and the line's values."""
-    return lines.groupBy("file_id", "line_no").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min("landed_at").alias("first_landed"),
-        F.first("text").alias("text"),
-        F.first("written_at").alias("written_at"),
-        F.first("landed_at").alias("landed_at"),
+    """One row per (file_id, line_no) with its number of copies.
+
+    Copies are equal in every column, so grouping by the whole row keeps one row per line
+    and stays a hash aggregate (taking the first text of a group would need a sort).
+    """
+    return lines.groupBy("file_id", "line_no", "text", "written_at", "landed_at").agg(
+        F.count(F.lit(1)).alias("copies")
     )
 
 
@@ -172,7 +172,7 @@ def line_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per registered file with lines: raw line defects counted over distinct lines."""
     tables = CorpusTables(spark, tables_dir)
     lines = tables.lines.select("file_id", "line_no", "text").join(_registered(tables), "file_id", "left_semi")
-    per_line = lines.groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("d"), F.first("text").alias("text"))
+    per_line = lines.groupBy("file_id", "line_no", "text").agg(F.count(F.lit(1)).alias("d"))
     t = F.col("text")
     per_file = per_line.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"),
