@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.text import lower_text
+from lexitally.functions.text import literal_character, lower_text
 from lexitally.plans.corpus import Corpus
 from lexitally.session import broadcast_if_small, ensure_checkpoint_dir, fresh_dir
 from lexitally.sources.lists import pattern_entries, skip_pattern_table, stop_list_entries, variant_map, variant_pairs
@@ -59,35 +59,52 @@ def load_skip_patterns(spark: SparkSession, tables_dir: str, list_name: str = "d
 
 
 def pattern_match_counts(spark: SparkSession, tables_dir: str, list_name: str = "extended") -> DataFrame:
-    """Per pattern of a list: characters-runs it replaces (matches) and lines where it matched.
+    """Per pattern of a list: matches it replaced and lines where it matched at least once.
 
     Patterns apply in list order to the lower-cased text, each to the output of the one
-    before, exactly as in cleaning; the count of a pattern is taken on the text it sees.
+    before, exactly as in cleaning; a pattern's count is taken on the text it sees. A run
+    of consecutive single-character patterns only turns characters into spaces, so each
+    character of the run is counted on the text entering the run (as a length difference,
+    without a regex pass) and the whole run is replaced by one ``translate``. Every other
+    pattern is one step of ``regexp_count`` and ``regexp_replace``. The plan therefore has
+    one projection per run or regex, not one per pattern.
     """
     corpus = Corpus(spark, tables_dir, patterns=list_name)
     patterns = corpus.patterns
-    lines = corpus.folder.lines().select(lower_text("text").alias("t0"))
-    cols = []
-    for i, p in enumerate(patterns):
-        prev = F.col(f"t{i}")
-        lines = lines.select(
-            *cols, F.regexp_replace(prev, p, " ").alias(f"t{i + 1}"), F.regexp_count(prev, F.lit(p)).alias(f"m{i}")
-        )
-        cols.append(f"m{i}")
-    sums = lines.agg(
-        *[F.coalesce(F.sum(f"m{i}"), F.lit(0)).cast("long").alias(f"s{i}") for i in range(len(patterns))],
-        *[F.count(F.when(F.col(f"m{i}") > 0, 1)).alias(f"l{i}") for i in range(len(patterns))],
+    lines = corpus.folder.lines().select(lower_text("text").alias("t"))
+    text = F.col("t")
+    done: list[str] = []
+    i = 0
+    while i < len(patterns):
+        j = i
+        while j < len(patterns) and literal_character(patterns[j]) not in (None, " "):
+            j += 1
+        if j > i:
+            chars = [literal_character(patterns[x]) for x in range(i, j)]
+            counts = [
+                (F.length(text) - F.length(F.translate(text, c, ""))).alias(f"m{x}") for x, c in zip(range(i, j), chars)
+            ]
+            run = "".join(dict.fromkeys(chars))
+            lines = lines.select(*done, *counts, F.translate(text, run, " " * len(run)).alias("t"))
+            done += [f"m{x}" for x in range(i, j)]
+            i = j
+        else:
+            p = patterns[i]
+            lines = lines.select(*done, F.regexp_count(text, F.lit(p)).alias(f"m{i}"), F.regexp_replace(text, p, " ").alias("t"))
+            done.append(f"m{i}")
+            i += 1
+    per_pattern = F.array(*[F.struct(F.lit(i + 1).alias("seq"), F.col(f"m{i}").alias("m")) for i in range(len(patterns))])
+    tall = lines.select(F.explode(per_pattern).alias("x")).select("x.seq", "x.m")
+    sums = tall.groupBy("seq").agg(
+        F.sum("m").cast("long").alias("matches"), F.count(F.when(F.col("m") > 0, 1)).alias("lines")
     )
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(p).alias("pattern"), F.lit(i + 1).cast("long").alias("seq"),
-                F.col(f"s{i}").alias("matches"), F.col(f"l{i}").alias("lines"),
-            )
-            for i, p in enumerate(patterns)
-        ]
+    names = F.array(*[F.struct(F.lit(i + 1).alias("seq"), F.lit(p).alias("pattern")) for i, p in enumerate(patterns)])
+    listed = lines.sparkSession.range(1).select(F.explode(names).alias("p")).select("p.seq", "p.pattern")
+    zero = F.lit(0).cast("long")
+    return listed.join(sums, "seq", "left").select(
+        "pattern", F.col("seq").cast("long"), F.coalesce("matches", zero).alias("matches"),
+        F.coalesce("lines", zero).alias("lines"),
     )
-    return sums.select(F.explode(rows).alias("r")).select("r.*")
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
