@@ -274,12 +274,39 @@ def canonical_top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> D
     return _top(merged, k).select("rank", "word", "cnt", "forms")
 
 
+def counts_at_two_times(corpus: Corpus, t0, t1) -> tuple[DataFrame, DataFrame]:
+    """Word counts (word, cnt) of the folder at `t0` and at `t1`, from one tokenization pass.
+
+    A landing's lines do not depend on the time, so per-file counts are computed once for
+    every file current at either time and summed separately for each time.
+    """
+    from lexitally.operators.tokens import words as clean
+    from lexitally.sources.folder import current_files
+
+    files = corpus.tables.files
+    f0 = current_files(files, t0).select("file_id", F.lit(True).alias("at0"))
+    f1 = current_files(files, t1).select("file_id", F.lit(True).alias("at1"))
+    either = corpus.stored(f0.join(f1, "file_id", "full"))
+    n = either.count()
+    lines = corpus.folder.all_lines.select("file_id", "line_no", "text")
+    lines = lines.join(broadcast_if_small(either.select("file_id"), rows=n), "file_id", "left_semi")
+    from lexitally.sources.folder import distinct_lines
+
+    per_file = count_terms_by(
+        clean(distinct_lines(lines), corpus.patterns, corpus.stop, corpus.min_length, False), ["file_id"]
+    )
+    per_file = corpus.stored(per_file.join(broadcast_if_small(either, rows=n), "file_id"))
+
+    def at(flag: str) -> DataFrame:
+        return per_file.filter(F.col(flag)).groupBy("word").agg(F.sum("cnt").cast("long").alias("cnt"))
+
+    return at("at0"), at("at1")
+
+
 def term_count_changes(spark: SparkSession, tables_dir: str, t0=T0, t1=T1) -> DataFrame:
     """Word counts of the folder at two times: word, cnt_t0, cnt_t1, delta."""
-    corpus = Corpus(spark, tables_dir)
-    c0 = corpus.at(t0).counts().withColumnRenamed("cnt", "cnt_t0")
-    c1 = corpus.at(t1).counts().withColumnRenamed("cnt", "cnt_t1")
-    both = c0.join(c1, "word", "full")
+    c0, c1 = counts_at_two_times(Corpus(spark, tables_dir), t0, t1)
+    both = c0.withColumnRenamed("cnt", "cnt_t0").join(c1.withColumnRenamed("cnt", "cnt_t1"), "word", "full")
     zero = F.lit(0).cast("long")
     return both.select(
         "word",
@@ -291,9 +318,9 @@ def term_count_changes(spark: SparkSession, tables_dir: str, t0=T0, t1=T1) -> Da
 
 def top_terms_rank_changes(spark: SparkSession, tables_dir: str, t0=T0, t1=T1, k: int = 100) -> DataFrame:
     """Movement of words in the corpus top k between two times: word, rank_t0, rank_t1, move."""
-    corpus = Corpus(spark, tables_dir)
-    r0 = _top(corpus.at(t0).counts(), k).select("word", F.col("rank").alias("rank_t0"))
-    r1 = _top(corpus.at(t1).counts(), k).select("word", F.col("rank").alias("rank_t1"))
+    c0, c1 = counts_at_two_times(Corpus(spark, tables_dir), t0, t1)
+    r0 = _top(c0, k).select("word", F.col("rank").alias("rank_t0"))
+    r1 = _top(c1, k).select("word", F.col("rank").alias("rank_t1"))
     both = r0.join(r1, "word", "full")
     return both.select("word", "rank_t0", "rank_t1", (F.col("rank_t0") - F.col("rank_t1")).alias("move"))
 

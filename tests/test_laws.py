@@ -76,3 +76,11 @@ def test_coverage_and_zipf_shapes(spark, folder):
     z = counting.zipf_fit(spark, folder).first()
     assert z["words"] == min(1000, counting.count_terms(spark, folder).count())
     assert z["slope"] < 0 and 0 <= z["r2"] <= 1
+
+
+def test_changes_between_times_equal_separate_counts(spark, folder):
+    corpus = Corpus(spark, folder)
+    a = {r["word"]: r["cnt"] for r in corpus.at(counting.T0).counts().collect()}
+    b = {r["word"]: r["cnt"] for r in corpus.at(counting.T1).counts().collect()}
+    got = {r["word"]: (r["cnt_t0"], r["cnt_t1"], r["delta"]) for r in counting.term_count_changes(spark, folder).collect()}
+    assert got == {w: (a.get(w, 0), b.get(w, 0), b.get(w, 0) - a.get(w, 0)) for w in set(a) | set(b)}
