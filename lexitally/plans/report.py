@@ -8,12 +8,14 @@ reports would be wrong, since a word can lead the corpus without leading any doc
 Output layout under the output folder:
 
 * ``counts/``            complete per-document counts (path, word, cnt), Parquet
+* ``ranked/scope=<s>/``  both rankings as a table (label, rank, word, cnt, line), Parquet
 * ``corpus/``            the corpus report, one text file in rank order
 * ``by_doc/label=<l>/``  one text file per document label, in rank order
 * ``skipped/``           documents left out because their label collides, Parquet
 * ``_stages/<stage>/``   a marker per finished stage with the fingerprint of its inputs
 
-The markers make a rerun after a failure resume from the last finished stage: a stage
+The rankings are computed once, into ``ranked/``; the text reports and the rows the job
+returns are read from that table. The markers make a rerun after a failure resume from the last finished stage: a stage
 whose marker matches the current inputs is reused; any other stage is rewritten whole.
 """
 
@@ -40,7 +42,7 @@ from lexitally.session import (
 from lexitally.sinks.text import write_counts, write_report, write_reports_by
 
 K = 100
-STAGES = ("counts", "corpus", "by_doc", "skipped")
+STAGES = ("counts", "ranked", "corpus", "by_doc", "skipped")
 REPORT_COLUMNS = ("scope", "label", "rank", "word", "cnt", "line")
 
 
@@ -173,10 +175,14 @@ class FrequencyReport:
             params,
         )
         reports = hashlib.sha256(f"{base}:k={self.k}".encode()).hexdigest()
-        return {"counts": base, "corpus": reports, "by_doc": reports, "skipped": base}
+        return {"counts": base, "ranked": reports, "corpus": reports, "by_doc": reports, "skipped": base}
 
-    def run(self, stop_after: str | None = None) -> DataFrame:
-        """Run (or resume) every stage and return the report rows read from storage."""
+    def run(self, stop_after: str | None = None) -> DataFrame | None:
+        """Run (or resume) every stage and return the report rows read from storage.
+
+        `stop_after` ends the run after the named stage (returning None), as an interrupted
+        run would; a later run with ``resume=True`` picks up from there.
+        """
         if not self.resume and path_exists(self.spark, self.output_dir):
             raise FileExistsError(f"output folder {self.output_dir} already exists")
         # Validate both lists before any work is written.
@@ -191,24 +197,28 @@ class FrequencyReport:
                 pass
             elif stage == "counts":
                 write_counts(self.corpus.counts_by_doc(), counts_path, mode)
-            else:
+            elif stage == "ranked":
                 doc_counts = self.spark.read.parquet(counts_path)
-                if stage == "corpus":
-                    write_report(corpus_ranking(doc_counts, self.k), self.path("corpus"), mode)
-                elif stage == "by_doc":
-                    write_reports_by(document_ranking(doc_counts, labels, self.k), self.path("by_doc"), "label", mode)
-                else:
-                    collisions(labels).write.mode(mode).parquet(self.path("skipped"))
+                rows = report_rows(corpus_ranking(doc_counts, self.k), document_ranking(doc_counts, labels, self.k))
+                rows.write.mode(mode).partitionBy("scope").parquet(self.path("ranked"))
+            elif stage == "corpus":
+                write_report(self._ranked("corpus"), self.path("corpus"), mode)
+            elif stage == "by_doc":
+                write_reports_by(self._ranked("document"), self.path("by_doc"), "label", mode)
+            else:
+                collisions(labels).write.mode(mode).parquet(self.path("skipped"))
             self.log.mark(stage, fps[stage])
             if stage == stop_after:
-                break
+                return None
         return self.rows()
 
+    def _ranked(self, scope: str) -> DataFrame:
+        stored = self.spark.read.parquet(self.path("ranked"))
+        return stored.filter(F.col("scope") == scope)
+
     def rows(self) -> DataFrame:
-        """Report rows ranked from the stored count table: scope, label, rank, word, cnt, line."""
-        doc_counts = self.spark.read.parquet(self.path("counts"))
-        labels = document_labels(self.corpus)
-        return report_rows(corpus_ranking(doc_counts, self.k), document_ranking(doc_counts, labels, self.k))
+        """Report rows as stored by the ranking stage: scope, label, rank, word, cnt, line."""
+        return self.spark.read.parquet(self.path("ranked")).select(*REPORT_COLUMNS)
 
 
 def run_from_args(spark: SparkSession, args: Sequence[str]) -> DataFrame:

@@ -105,7 +105,7 @@ def test_restart_after_each_stage_equals_clean_run(spark, small, tmp_path):
     clean_out = str(tmp_path / "clean")
     FrequencyReport(spark, small, clean_out, resume=True).run()
     clean = _files(clean_out)
-    for stage in ("counts", "corpus", "by_doc"):
+    for stage in ("counts", "ranked", "corpus", "by_doc"):
         out = str(tmp_path / f"restart-{stage}")
         FrequencyReport(spark, small, out, resume=True).run(stop_after=stage)
         counts_before = sorted(os.listdir(os.path.join(out, "counts")))
