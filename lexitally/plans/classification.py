@@ -66,16 +66,27 @@ def genre_classifier_eval(spark: SparkSession, tables_dir: str, folds: int = EVA
     best = predict(scores(train(train_rows), test_rows.select("doc", "word", "cnt")))
     judged = truth.join(best, "doc")
     genres = train_rows.select("label").union(test_rows.select("label")).distinct()
+    return evaluate(judged, genres)
+
+
+def evaluate(judged: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per-label precision and recall plus overall accuracy from (doc, actual, predicted) rows.
+
+    One row per label of `labels` (column ``label``) and a row '*' over all judged rows.
+    A ratio with a zero denominator is null; '*' carries only accuracy.
+    """
+    right = F.col("actual") == F.col("predicted")
     actual = judged.groupBy(F.col("actual").alias("label")).agg(
-        F.count(F.lit(1)).alias("test_docs"), F.count(F.when(F.col("actual") == F.col("predicted"), 1)).alias("tp")
+        F.count(F.lit(1)).alias("test_docs"), F.count(F.when(right, 1)).alias("tp")
     )
     predicted = judged.groupBy(F.col("predicted").alias("label")).agg(F.count(F.lit(1)).alias("predicted_docs"))
-    per_genre = genres.join(actual, "label", "left").join(predicted, "label", "left")
-    per_genre = per_genre.select(
+    per_label = labels.join(actual, "label", "left").join(predicted, "label", "left")
+    tp = F.coalesce("tp", F.lit(0))
+    per_label = per_label.select(
         F.col("label").alias("genre"),
         F.coalesce("test_docs", F.lit(0)).cast("long").alias("test_docs"),
-        (F.col("tp") / F.col("predicted_docs")).alias("precision"),
-        (F.coalesce("tp", F.lit(0)) / F.col("test_docs")).alias("recall"),
+        (tp / F.col("predicted_docs")).alias("precision"),
+        (tp / F.col("test_docs")).alias("recall"),
         F.lit(None).cast("double").alias("accuracy"),
     )
     overall = judged.agg(
@@ -83,9 +94,9 @@ def genre_classifier_eval(spark: SparkSession, tables_dir: str, folds: int = EVA
         F.count(F.lit(1)).cast("long").alias("test_docs"),
         F.lit(None).cast("double").alias("precision"),
         F.lit(None).cast("double").alias("recall"),
-        (F.count(F.when(F.col("actual") == F.col("predicted"), 1)) / F.count(F.lit(1))).alias("accuracy"),
+        (F.count(F.when(right, 1)) / F.count(F.lit(1))).alias("accuracy"),
     )
-    return per_genre.unionByName(overall)
+    return per_label.unionByName(overall)
 
 
 def language_identifier(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,3 +72,18 @@ def test_genre_eval_accuracy_matches(spark, genre_docs):
     assert 0 <= star["accuracy"] <= 1
     assert star["test_docs"] == sum(r["test_docs"] for g, r in rows.items() if g != "*")
     assert all(r["accuracy"] is None for g, r in rows.items() if g != "*")
+
+
+def test_evaluate_ratios(spark):
+    from lexitally.plans.classification import evaluate
+
+    judged = spark.createDataFrame(
+        [(1, "drama", "drama"), (2, "drama", "verse"), (3, "prose", "verse"), (4, "prose", "prose")],
+        "doc LONG, actual STRING, predicted STRING",
+    )
+    labels = spark.createDataFrame([("drama",), ("prose",), ("verse",), ("letters",)], "label STRING")
+    rows = {r["genre"]: r for r in evaluate(judged, labels).collect()}
+    assert (rows["drama"]["precision"], rows["drama"]["recall"]) == (1.0, 0.5)
+    assert (rows["verse"]["precision"], rows["verse"]["recall"], rows["verse"]["test_docs"]) == (0.0, None, 0)
+    assert (rows["letters"]["precision"], rows["letters"]["recall"]) == (None, None)
+    assert rows["*"]["accuracy"] == 0.5 and rows["*"]["test_docs"] == 4
