@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from lexitally.functions.text import report_label, report_line
 from lexitally.operators.counts import sum_counts
 from lexitally.operators.ranking import top_terms, top_terms_by
+from lexitally.plans.cleaning import CURRENT_DOCUMENTS_SQL, WORDS_CTE_SQL
 from lexitally.plans.corpus import Corpus
 from lexitally.session import (
     broadcast_if_small,
@@ -46,6 +47,65 @@ STAGES = ("counts", "ranked", "corpus", "by_doc", "skipped")
 REPORT_COLUMNS = ("scope", "label", "rank", "word", "cnt", "line")
 
 
+# --- reference SQL (DuckDB) -----------------------------------------------------------
+
+# Report label: drop the last extension (a final '.' and what follows, when the '.' is not
+# the first character), then every hyphen.
+_LABELS_CTE_SQL = r"""
+labels AS (
+  SELECT path, file_id, file_name,
+         replace(regexp_replace(file_name, '^(.+)\.[^.]*$', '\1'), '-', '') AS label
+  FROM current_files),
+shared AS (SELECT label, count(*) AS n FROM labels GROUP BY label HAVING count(*) > 1)
+"""
+
+
+def _report_sql(words_cte: str) -> str:
+    return (
+        "WITH" + CURRENT_DOCUMENTS_SQL + "," + words_cte + "," + _LABELS_CTE_SQL
+        + """
+SELECT 'corpus' AS scope, NULL::VARCHAR AS label, rank, word, cnt,
+       rank::VARCHAR || ': ' || word || ', ' || cnt::VARCHAR AS line
+FROM (SELECT row_number() OVER (ORDER BY count(*) DESC, word)::BIGINT AS rank, word, count(*)::BIGINT AS cnt
+      FROM words GROUP BY word QUALIFY rank <= 100)
+UNION ALL
+SELECT 'document', l.label, rank, word, cnt, rank::VARCHAR || ': ' || word || ', ' || cnt::VARCHAR
+FROM (SELECT path, row_number() OVER (PARTITION BY path ORDER BY count(*) DESC, word)::BIGINT AS rank,
+             word, count(*)::BIGINT AS cnt
+      FROM words GROUP BY path, word QUALIFY rank <= 100) r
+JOIN labels l USING (path)
+WHERE l.label NOT IN (SELECT label FROM shared)
+"""
+    )
+
+
+# Plain words: lower-case, split, length and integer rules only.
+_PLAIN_WORDS_CTE_SQL = r"""
+plain_arrays AS (
+  SELECT path, line_no,
+         regexp_split_to_array(trim(lower(text), ' ' || chr(9) || chr(10) || chr(13) || chr(12)),
+                               '[ \t\n\r\f]+') AS arr
+  FROM docs WHERE text IS NOT NULL),
+words AS (
+  SELECT * FROM (SELECT path, line_no, unnest(arr) AS word FROM plain_arrays)
+  WHERE length(word) >= 3 AND NOT regexp_full_match(word, '[-+]?[0-9]*'))
+"""
+
+FREQUENCY_REPORT_SQL = _report_sql(WORDS_CTE_SQL)
+FREQUENCY_REPORT_PLAIN_SQL = _report_sql(_PLAIN_WORDS_CTE_SQL)
+CORPUS_REPORT_SQL = "SELECT rank, word, cnt, line FROM (" + FREQUENCY_REPORT_SQL + ") WHERE scope = 'corpus'"
+DOCUMENT_REPORTS_SQL = "SELECT label, rank, word, cnt, line FROM (" + FREQUENCY_REPORT_SQL + ") WHERE scope = 'document'"
+MATERIALIZE_COUNTS_SQL = (
+    "WITH" + CURRENT_DOCUMENTS_SQL + "," + WORDS_CTE_SQL
+    + "SELECT path, word, count(*)::BIGINT AS cnt FROM words GROUP BY path, word"
+)
+LABEL_DOCUMENTS_SQL = "WITH" + CURRENT_DOCUMENTS_SQL + "," + _LABELS_CTE_SQL + "SELECT path, file_name, label FROM labels"
+LABEL_COLLISIONS_SQL = (
+    "WITH" + CURRENT_DOCUMENTS_SQL + "," + _LABELS_CTE_SQL
+    + "SELECT l.label, l.path, l.file_id, s.n::BIGINT AS n FROM labels l JOIN shared s USING (label)"
+)
+
+
 class UsageError(ValueError):
     """Wrong arguments for the report job."""
 
