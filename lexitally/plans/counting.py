@@ -69,6 +69,140 @@ CORPUS_HAPAX_SQL = (
     + " GROUP BY word HAVING count(*) = 1"
 )
 
+TOP_TERMS_BY_GENRE_SQL = (
+    _WITH_WORDS
+    + "SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY count(*) DESC, word)::BIGINT AS rank,"
+    + " word, count(*)::BIGINT AS cnt FROM words JOIN current_files USING (file_id)"
+    + " WHERE genre IS NOT NULL GROUP BY genre, word QUALIFY rank <= 25"
+)
+TOP_TERMS_BY_LANGUAGE_SQL = (
+    _WITH_WORDS.replace("words AS (", "kept AS (", 1).replace("    AND word NOT IN (SELECT term FROM stop_terms))", ")")
+    + r""", langs AS (
+  SELECT file_id, coalesce(nullif(lower(regexp_replace(declared_lang, '^\s+|\s+$', '', 'g')), ''), 'unknown') AS lang
+  FROM current_files),
+lang_stop AS (
+  SELECT DISTINCT list_name AS lang, entry AS word FROM stop_lists WHERE NOT regexp_full_match(entry, '\s*'))
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY count(*) DESC, word)::BIGINT AS rank,
+       word, count(*)::BIGINT AS cnt
+FROM kept JOIN langs USING (file_id)
+WHERE (lang, word) NOT IN (SELECT (lang, word) FROM lang_stop)
+GROUP BY lang, word QUALIFY rank <= 50"""
+)
+STOP_WORD_CANDIDATES_SQL = (
+    _WITH_WORDS
+    + "SELECT word, count(DISTINCT path)::BIGINT AS docs,"
+    + " count(DISTINCT path) / (SELECT count(DISTINCT path) FROM words) AS share, count(*)::BIGINT AS cnt"
+    + " FROM words GROUP BY word HAVING count(DISTINCT path) / (SELECT count(DISTINCT path) FROM words) >= 0.5"
+)
+VOCABULARY_STATS_BY_DOC_SQL = (
+    _WITH_WORDS
+    + """, per_word AS (SELECT path, word, count(*) AS c FROM words GROUP BY path, word),
+per_doc AS (SELECT path, sum(c)::BIGINT AS tokens, count(*)::BIGINT AS distinct_words,
+                   count(*) FILTER (WHERE c = 1)::BIGINT AS hapax FROM per_word GROUP BY path),
+line_counts AS (SELECT path, count(*)::BIGINT AS lines FROM docs GROUP BY path)
+SELECT f.path, coalesce(l.lines, 0)::BIGINT AS lines, coalesce(d.tokens, 0)::BIGINT AS tokens,
+       coalesce(d.distinct_words, 0)::BIGINT AS distinct_words, coalesce(d.hapax, 0)::BIGINT AS hapax,
+       CASE WHEN d.tokens > 0 THEN d.distinct_words / d.tokens END AS ttr
+FROM current_files f LEFT JOIN line_counts l USING (path) LEFT JOIN per_doc d USING (path)"""
+)
+FILTER_STAGE_COUNTS_SQL = (
+    _WITH_WORDS
+    + """, staged AS (
+  SELECT CASE WHEN length(word) < 3 THEN 'short'
+              WHEN regexp_full_match(word, '[-+]?[0-9]*') THEN 'integer'
+              WHEN word IN (SELECT term FROM stop_terms) THEN 'stop' ELSE 'kept' END AS stage
+  FROM pieces)
+SELECT s.stage, coalesce(n, 0)::BIGINT AS tokens
+FROM (VALUES ('short'), ('integer'), ('stop'), ('kept')) s(stage)
+LEFT JOIN (SELECT stage, count(*) AS n FROM staged GROUP BY stage) c USING (stage)"""
+)
+CANONICAL_TOP_TERMS_SQL = (
+    _WITH_WORDS
+    + r""", pairs AS (
+  SELECT lower(regexp_replace(variant, '^\s+|\s+$', '', 'g')) AS variant,
+         lower(regexp_replace(canonical, '^\s+|\s+$', '', 'g')) AS canonical
+  FROM word_variants),
+vmap AS (SELECT variant, min(canonical) AS canonical FROM pairs
+         WHERE variant <> '' AND canonical <> '' AND variant <> canonical GROUP BY variant),
+counts AS (SELECT word, count(*) AS cnt FROM words GROUP BY word),
+merged AS (SELECT coalesce(v.canonical, c.word) AS word, sum(cnt)::BIGINT AS cnt, count(*)::BIGINT AS forms
+           FROM counts c LEFT JOIN vmap v ON c.word = v.variant GROUP BY 1)
+SELECT row_number() OVER (ORDER BY cnt DESC, word)::BIGINT AS rank, word, cnt, forms
+FROM merged QUALIFY rank <= 100"""
+)
+DOCS_WITHOUT_WORDS_SQL = (
+    _WITH_WORDS
+    + r"""
+SELECT f.path, coalesce(l.lines, 0)::BIGINT AS lines,
+       CASE WHEN coalesce(l.lines, 0) = 0 THEN 'no lines'
+            WHEN coalesce(l.text_lines, 0) = 0 THEN 'no text' ELSE 'all filtered' END AS reason
+FROM current_files f
+LEFT JOIN (SELECT path, count(*) AS lines,
+                  count(*) FILTER (WHERE text IS NOT NULL AND NOT regexp_full_match(text, '[ \t\n\r\f\v]*')) AS text_lines
+           FROM docs GROUP BY path) l USING (path)
+WHERE f.path NOT IN (SELECT path FROM words)"""
+)
+WORDS_WITH_MARKS_SQL = (
+    _WITH_WORDS
+    + r"SELECT word, count(*)::BIGINT AS cnt FROM words GROUP BY word HAVING regexp_matches(word, '[^\pL\pM\p{Nd}]')"
+)
+TOP_TERMS_COVERAGE_SQL = (
+    _WITH_WORDS
+    + """, ranked AS (SELECT row_number() OVER (ORDER BY count(*) DESC, word) AS rank, count(*) AS cnt
+                FROM words GROUP BY word)
+SELECT k::BIGINT AS k, least(k, (SELECT count(*) FROM ranked))::BIGINT AS words,
+       coalesce((SELECT sum(cnt) FROM ranked WHERE rank <= k), 0)::BIGINT AS covered,
+       (SELECT sum(cnt) FROM ranked WHERE rank <= k) / (SELECT sum(cnt) FROM ranked) AS share
+FROM (VALUES (10), (100), (1000), (10000)) t(k)"""
+)
+ZIPF_FIT_SQL = (
+    _WITH_WORDS
+    + """, ranked AS (SELECT row_number() OVER (ORDER BY count(*) DESC, word) AS rank, count(*) AS cnt
+                FROM words GROUP BY word QUALIFY rank <= 1000)
+SELECT count(*)::BIGINT AS words, regr_slope(ln(cnt), ln(rank)) AS slope,
+       regr_intercept(ln(cnt), ln(rank)) AS intercept, regr_r2(ln(cnt), ln(rank)) AS r2
+FROM ranked"""
+)
+TFIDF_TOP_TERMS_BY_DOC_SQL = (
+    _WITH_WORDS
+    + """, per_word AS (SELECT path, word, count(*) AS cnt FROM words GROUP BY path, word),
+totals AS (SELECT path, sum(cnt) AS total FROM per_word GROUP BY path),
+dfs AS (SELECT word, count(*) AS docs FROM per_word GROUP BY word),
+n AS (SELECT count(*) AS n FROM totals)
+SELECT path, row_number() OVER (PARTITION BY path ORDER BY score DESC, word)::BIGINT AS rank,
+       word, cnt::BIGINT AS cnt, score
+FROM (SELECT p.path, p.word, p.cnt, (p.cnt / t.total) * ln((SELECT n FROM n) / d.docs) AS score
+      FROM per_word p JOIN totals t USING (path) JOIN dfs d USING (word))
+QUALIFY rank <= 10"""
+)
+
+
+def _at_time_sql(t: str) -> str:
+    """The word CTEs for the folder as of `t`, current files restricted to landings at or before it."""
+    return (
+        "WITH"
+        + CURRENT_DOCUMENTS_SQL.replace(
+            "FROM corpus_files f)", f"FROM corpus_files f WHERE landed_at <= TIMESTAMPTZ '{t}')"
+        )
+        + ","
+        + WORDS_CTE_SQL
+    )
+
+
+TERM_COUNT_CHANGES_SQL = (
+    "SELECT word, coalesce(a.cnt, 0)::BIGINT AS cnt_t0, coalesce(b.cnt, 0)::BIGINT AS cnt_t1,"
+    " (coalesce(b.cnt, 0) - coalesce(a.cnt, 0))::BIGINT AS delta FROM ("
+    + _at_time_sql("2026-03-15 00:00:00+00") + " SELECT word, count(*) AS cnt FROM words GROUP BY word) a FULL JOIN ("
+    + _at_time_sql("2026-03-29 00:00:00+00") + " SELECT word, count(*) AS cnt FROM words GROUP BY word) b USING (word)"
+)
+TOP_TERMS_RANK_CHANGES_SQL = (
+    "WITH a AS (" + _at_time_sql("2026-03-15 00:00:00+00")
+    + " SELECT word, row_number() OVER (ORDER BY count(*) DESC, word)::BIGINT AS r FROM words GROUP BY word"
+    + " QUALIFY r <= 100), b AS (" + _at_time_sql("2026-03-29 00:00:00+00")
+    + " SELECT word, row_number() OVER (ORDER BY count(*) DESC, word)::BIGINT AS r FROM words GROUP BY word"
+    + " QUALIFY r <= 100) SELECT word, a.r AS rank_t0, b.r AS rank_t1, a.r - b.r AS move FROM a FULL JOIN b USING (word)"
+)
+
 
 def count_terms_by_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each word per current document: path, word, cnt."""

@@ -22,12 +22,18 @@ from pyspark.sql import functions as F
 
 from lexitally.operators.counts import count_terms_by
 from lexitally.operators.tokens import words
+from lexitally.plans.cleaning import CURRENT_DOCUMENTS_SQL, WORDS_CTE_SQL
 from lexitally.plans.corpus import Corpus
 from lexitally.session import broadcast_if_small, fresh_dir, read_small_file, write_small_file
 from lexitally.sources.folder import as_timestamp, current_files
 
 T0 = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
 
+REFRESH_DOCUMENT_COUNTS_SQL = (
+    "WITH" + CURRENT_DOCUMENTS_SQL + "," + WORDS_CTE_SQL
+    + "SELECT path, word, count(*)::BIGINT AS cnt, file_id FROM words GROUP BY path, word, file_id"
+)
+
 
 def _stamp(t) -> str:
     t = as_timestamp(t)
