@@ -43,3 +43,25 @@ def test_list_file_line_numbers(spark, tmp_path):
     f.write_bytes(b'the\r\nand\r\n\r\nthe\r\nodd"')
     rows = [(r["line_no"], r["entry"]) for r in read_list_file(spark, str(f), "default", "entry").collect()]
     assert rows == [(1, "the"), (2, "and"), (3, ""), (4, "the"), (5, 'odd"')]
+
+
+def test_reader_file_cases(spark, tmp_path):
+    import gzip
+
+    from lexitally.sources.textfiles import read_text_lines
+
+    docs = tmp_path / "docs"
+    _write(docs / "a.txt", b"\xef\xbb\xbfone\r\ntwo\rthree\n")
+    # Made-up bytes that are not valid UTF-8.
+    _write(docs / "b.txt", b"bad\xffbyte")
+    _write(docs / "empty.txt", b"")
+    _write(docs / "sub" / "c.txt", b"nested")
+    with gzip.open(docs / "z.txt.gz", "wb") as g:
+        g.write(b"zipped line\n")
+    rows = sorted((r["file_name"], r["text"]) for r in read_text_lines(spark, str(docs)).collect())
+    assert rows == [
+        ("a.txt", "one"), ("a.txt", "three"), ("a.txt", "two"),
+        ("b.txt", "bad�byte"), ("z.txt.gz", "zipped line"),
+    ]
+    nested = {r["file_name"] for r in read_text_lines(spark, str(docs), recursive=True).collect()}
+    assert "c.txt" in nested
