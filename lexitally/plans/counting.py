@@ -10,15 +10,27 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexitally.functions.text import code_points, collection_of, utc_date
+from lexitally.functions.text import (
+    code_points,
+    collection_of,
+    is_blank,
+    is_integer,
+    lower_text,
+    replace_patterns,
+    report_line,
+    token_array,
+    utc_date,
+)
 from lexitally.operators.counts import count_kept_tokens as _count_kept, count_terms_by, document_frequency as _df
 from lexitally.operators.ranking import sort_by_frequency as _sort, top_terms as _top, top_terms_by
+from lexitally.operators.tokens import words as clean
 from lexitally.plans.cleaning import CURRENT_DOCUMENTS_SQL, WORDS_CTE_SQL
 from lexitally.plans.corpus import Corpus
 from lexitally.session import broadcast_if_small
+from lexitally.sources.folder import current_files, distinct_lines
 from lexitally.sources.lists import variant_map
 
 T0 = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
@@ -236,8 +248,6 @@ def top_terms_by_doc(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
 
 def format_ranking(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """Corpus top k as report lines: rank, line."""
-    from lexitally.functions.text import report_line
-
     ranked = _top(Corpus(spark, tables_dir).counts(), k)
     return ranked.select("rank", report_line("rank", "word", "cnt").alias("line"))
 
@@ -275,8 +285,6 @@ def clean_lang(c: str = "declared_lang"):
 
 def top_terms_by_language(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     """The k most frequent words per declared language, each without its own stop list."""
-    from lexitally.functions.text import is_blank
-
     corpus = Corpus(spark, tables_dir)
     lang = corpus.folder.file_side("declared_lang").select("file_id", clean_lang().alias("lang"))
     words = corpus.words(stop=None).join(lang, "file_id")
@@ -302,8 +310,6 @@ def _n_documents_with_words(counts_by_file: DataFrame) -> int:
 
 def tfidf_top_terms_by_doc(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Each document's k most distinctive words by tf * ln(N / docs)."""
-    from pyspark.sql import Window
-
     corpus = Corpus(spark, tables_dir)
     per_file = corpus.stored(corpus.counts_by_file())
     n = _n_documents_with_words(per_file)
@@ -376,8 +382,6 @@ def word_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every split token assigned to the first rule that removes it: short, integer, stop, kept."""
-    from lexitally.functions.text import is_integer, lower_text, replace_patterns, token_array
-
     corpus = Corpus(spark, tables_dir)
     text = replace_patterns(lower_text("text"), corpus.patterns)
     tokens = corpus.folder.lines().select(F.explode(token_array(text)).alias("token")).filter(F.col("token") != "")
@@ -414,9 +418,6 @@ def counts_at_two_times(corpus: Corpus, t0, t1) -> tuple[DataFrame, DataFrame]:
     A landing's lines do not depend on the time, so per-file counts are computed once for
     every file current at either time and summed separately for each time.
     """
-    from lexitally.operators.tokens import words as clean
-    from lexitally.sources.folder import current_files
-
     files = corpus.tables.files
     f0 = current_files(files, t0).select("file_id", F.lit(True).alias("at0"))
     f1 = current_files(files, t1).select("file_id", F.lit(True).alias("at1"))
@@ -424,8 +425,6 @@ def counts_at_two_times(corpus: Corpus, t0, t1) -> tuple[DataFrame, DataFrame]:
     n = either.count()
     lines = corpus.folder.all_lines.select("file_id", "line_no", "text")
     lines = lines.join(broadcast_if_small(either.select("file_id"), rows=n), "file_id", "left_semi")
-    from lexitally.sources.folder import distinct_lines
-
     per_file = count_terms_by(
         clean(distinct_lines(lines), corpus.patterns, corpus.stop, corpus.min_length, False), ["file_id"]
     )
@@ -461,8 +460,6 @@ def top_terms_rank_changes(spark: SparkSession, tables_dir: str, t0=T0, t1=T1, k
 
 def docs_without_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current documents that yield no kept word, with the reason."""
-    from lexitally.functions.text import is_blank
-
     corpus = Corpus(spark, tables_dir)
     lines = corpus.folder.lines().groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -13,7 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.text import BOM, code_points, is_blank, strip_bom, whole_seconds_between
+from lexitally.functions.text import (
+    BOM,
+    code_points,
+    file_name_of,
+    is_blank,
+    is_hidden,
+    strip_bom,
+    whole_seconds_between,
+)
 from lexitally.plans.report import StageLog, input_fingerprint
 from lexitally.session import broadcast_if_small, fresh_dir
 from lexitally.sources.folder import folder_snapshot as _snapshot
@@ -103,8 +111,6 @@ def path_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(F.struct("landed_at", "file_id", "action")).alias("latest"),
     )
     current = F.when(F.col("latest.action") == "delete", F.lit(None)).otherwise(F.col("latest.file_id"))
-    from lexitally.functions.text import file_name_of, is_hidden
-
     return counts.select(
         "path", "landings", "adds", "replaces", "deletes", current.cast("long").alias("current_file_id"),
         is_hidden(file_name_of("path")).alias("hidden"),

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from lexitally.functions.text import literal_character, lower_text
 from lexitally.plans.corpus import Corpus
 from lexitally.session import broadcast_if_small, ensure_checkpoint_dir, fresh_dir
-from lexitally.sources.lists import pattern_entries, skip_pattern_table, stop_list_entries, variant_map, variant_pairs
+from lexitally.sources.lists import load_stop_list as validate_stop_list
+from lexitally.sources.lists import skip_pattern_table, stop_list_entries, variant_map, variant_pairs
 from lexitally.sources.tables import CorpusTables
 
 LOAD_STOP_LIST_SQL = r"""
@@ -45,9 +46,7 @@ def load_stop_list(
     never match a lower-cased token) are written to a warning side table.
     """
     tables = CorpusTables(spark, tables_dir)
-    from lexitally.sources.lists import load_stop_list as validate
-
-    validate(tables.stop_lists, list_name)
+    validate_stop_list(tables.stop_lists, list_name)
     entries = stop_list_entries(tables.stop_lists, list_name)
     entries.filter("suspect").write.parquet(warnings_dir or fresh_dir(spark, f"stop-list-warnings-{list_name}"))
     return entries

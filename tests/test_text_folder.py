@@ -61,7 +61,7 @@ def test_reader_file_cases(spark, tmp_path):
     rows = sorted((r["file_name"], r["text"]) for r in read_text_lines(spark, str(docs)).collect())
     assert rows == [
         ("a.txt", "one"), ("a.txt", "three"), ("a.txt", "two"),
-        ("b.txt", "bad�byte"), ("z.txt.gz", "zipped line"),
+        ("b.txt", "bad\ufffdbyte"), ("z.txt.gz", "zipped line"),
     ]
     nested = {r["file_name"] for r in read_text_lines(spark, str(docs), recursive=True).collect()}
     assert "c.txt" in nested
