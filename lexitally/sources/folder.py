@@ -46,28 +46,33 @@ def landings_until(files: DataFrame, as_of=None) -> DataFrame:
     return files if as_of is None else files.filter(F.col("landed_at") <= F.lit(as_of))
 
 
-def latest_landings(files: DataFrame, as_of=None) -> DataFrame:
+def latest_landings(files: DataFrame, as_of=None, fields=LANDING_FIELDS) -> DataFrame:
     """One row per path: its latest landing at or before `as_of`, and its landing count.
 
-    Columns: path, landed_at, file_id, action, declared_lang, genre, modified_at,
-    landings, file_name, hidden.
+    Columns: path, the requested landing `fields` (landed_at, file_id and action are always
+    included, as they decide which landing is latest), landings, file_name, hidden. Asking
+    only for the fields a job needs keeps the scan and the aggregate narrow: the struct
+    that orders landings is built before the aggregate, so unused fields cannot be pruned
+    afterwards.
     """
-    fields = [c for c in LANDING_FIELDS if c in files.columns]
+    wanted = ["landed_at", "file_id", "action", *[c for c in fields if c not in ("landed_at", "file_id", "action")]]
+    wanted = [c for c in wanted if c in files.columns]
     latest = landings_until(files, as_of).groupBy("path").agg(
-        F.max(F.struct(*fields)).alias("latest"), F.count(F.lit(1)).alias("landings")
+        F.max(F.struct(*wanted)).alias("latest"), F.count(F.lit(1)).alias("landings")
     )
     return latest.select(
         "path",
-        *[F.col("latest." + c).alias(c) for c in fields],
+        *[F.col("latest." + c).alias(c) for c in wanted],
         "landings",
         file_name_of("path").alias("file_name"),
         is_hidden(file_name_of("path")).alias("hidden"),
     )
 
 
-def current_files(files: DataFrame, as_of=None) -> DataFrame:
+def current_files(files: DataFrame, as_of=None, fields=LANDING_FIELDS) -> DataFrame:
     """Files the folder holds at `as_of`: latest landing per path, not deleted, not hidden."""
-    return latest_landings(files, as_of).filter((F.col("action") != "delete") & ~F.col("hidden")).drop("hidden")
+    latest = latest_landings(files, as_of, fields)
+    return latest.filter((F.col("action") != "delete") & ~F.col("hidden")).drop("hidden")
 
 
 def folder_snapshot(files: DataFrame, as_of=None) -> DataFrame:
@@ -118,7 +123,8 @@ class CorpusFolder:
 
     def file_side(self, *columns: str) -> DataFrame:
         """Narrow projection of the current files, broadcast when its count allows."""
-        return broadcast_if_small(self.files.select("file_id", *columns), rows=self.n_files)
+        narrow = current_files(self.all_files, self.as_of, [c for c in columns if c in LANDING_FIELDS])
+        return broadcast_if_small(narrow.select("file_id", *columns), rows=self.n_files)
 
     def lines(self, columns=("text",)) -> DataFrame:
         """Distinct lines of current files: file_id, line_no and the requested columns."""
