@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import literal_character, lower_text
+from lexitally.plans.cleaning import CURRENT_DOCUMENTS_SQL, WORDS_CTE_SQL
 from lexitally.plans.corpus import Corpus
 from lexitally.session import broadcast_if_small, ensure_checkpoint_dir, fresh_dir
 from lexitally.sources.lists import load_stop_list as validate_stop_list
@@ -52,6 +53,36 @@ def load_stop_list(
     return entries
 
 
+STOP_LIST_REVIEW_SQL = (
+    "WITH" + CURRENT_DOCUMENTS_SQL + "," + WORDS_CTE_SQL
+    + r""", candidates AS (
+  SELECT word, count(*) AS n FROM pieces
+  WHERE length(word) >= 3 AND NOT regexp_full_match(word, '[-+]?[0-9]*') GROUP BY word),
+entries AS (
+  SELECT entry AS term, min(line_no)::BIGINT AS first_line FROM stop_lists
+  WHERE list_name = 'default' AND NOT regexp_full_match(entry, '\s*') GROUP BY entry)
+SELECT e.term, e.first_line, coalesce(c.n, 0)::BIGINT AS removed,
+       (regexp_matches(e.term, '[[:upper:]]') OR contains(e.term, '"')
+        OR regexp_matches(e.term, '^\s') OR regexp_matches(e.term, '\s$')) AS suspect
+FROM entries e LEFT JOIN candidates c ON c.word = e.term"""
+)
+
+
+def stop_list_review(spark: SparkSession, tables_dir: str, list_name: str = "default") -> DataFrame:
+    """Per stop-list entry: how many word occurrences it removes from the current corpus.
+
+    Tokens are those that pass the length and integer rules after pattern stripping, so
+    `removed` is exactly what the entry takes out of the counts. An entry that removes
+    nothing is either unused in this corpus or, if `suspect`, unable to match any
+    lower-cased token. Columns: term, first_line, removed, suspect.
+    """
+    corpus = Corpus(spark, tables_dir, stop_list=list_name)
+    entries = stop_list_entries(corpus.tables.stop_lists, list_name)
+    candidates = corpus.words(stop=None).groupBy("word").agg(F.count(F.lit(1)).alias("removed"))
+    matched = entries.join(candidates, F.col("term") == F.col("word"), "left")
+    return matched.select("term", "first_line", F.coalesce("removed", F.lit(0)).cast("long").alias("removed"), "suspect")
+
+
 def load_skip_patterns(spark: SparkSession, tables_dir: str, list_name: str = "default") -> DataFrame:
     """Validated pattern table: pattern, first_line, seq; fails on a pattern that does not compile."""
     return skip_pattern_table(CorpusTables(spark, tables_dir).skip_patterns, list_name)
