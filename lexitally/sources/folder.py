@@ -12,9 +12,10 @@ Scale notes:
 * Lines are restricted to current files with a semi-join. The current-file table is
   broadcast only after it is counted and found small; beyond that the join shuffles and
   adaptive execution splits a hot file (one file may hold a large share of all lines).
-* Copies are removed with a grouped de-duplication on ``(file_id, line_no)``. The partial
-  aggregate collapses copies inside each map task, so a line delivered very many times
-  still reaches the shuffle at most once per task.
+* Copies are removed with a whole-row de-duplication, keyed by ``(file_id, line_no)`` and
+  the line's values. The partial aggregate collapses copies inside each map task, so a
+  line delivered very many times still reaches the shuffle at most once per task, and the
+  shuffle key spreads the lines of one huge file over all tasks.
 """
 
 from __future__ import annotations
