@@ -84,3 +84,28 @@ def test_changes_between_times_equal_separate_counts(spark, folder):
     b = {r["word"]: r["cnt"] for r in corpus.at(counting.T1).counts().collect()}
     got = {r["word"]: (r["cnt_t0"], r["cnt_t1"], r["delta"]) for r in counting.term_count_changes(spark, folder).collect()}
     assert got == {w: (a.get(w, 0), b.get(w, 0), b.get(w, 0) - a.get(w, 0)) for w in set(a) | set(b)}
+
+
+def test_split_then_join_equals_collapsed_text(spark, folder):
+    import re
+
+    from lexitally.plans import cleaning
+
+    tokens = {}
+    for r in cleaning.split_tokens(spark, folder).collect():
+        tokens.setdefault((r["path"], r["line_no"]), []).append((r["pos"], r["token"]))
+    for r in cleaning.lowercase_text(spark, folder).collect():
+        expected = re.sub(r"[ \t\n\r\f]+", " ", r["text"] or "").strip(" ")
+        got = " ".join(t for _, t in sorted(tokens.get((r["path"], r["line_no"]), [])))
+        assert got == expected
+
+
+def test_lower_case_is_idempotent_and_patterns_keep_length(spark, folder):
+    from lexitally.functions.text import code_points, lower_text
+    from lexitally.plans import cleaning
+
+    lowered = cleaning.lowercase_text(spark, folder)
+    assert lowered.filter(lower_text("text") != F.col("text")).isEmpty()
+    stripped = cleaning.strip_punctuation(spark, folder).withColumnRenamed("text", "s")
+    both = stripped.join(lowered, ["path", "line_no"])
+    assert both.filter(code_points("s") != code_points("text")).isEmpty()
