@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import (
@@ -314,10 +314,13 @@ def tfidf_top_terms_by_doc(spark: SparkSession, tables_dir: str, k: int = 10) ->
     per_file = corpus.stored(corpus.counts_by_file())
     n = _n_documents_with_words(per_file)
     docs = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
-    total = F.sum("cnt").over(Window.partitionBy("file_id"))
+    # Totals per document as a grouped aggregate (one row per document, broadcast when
+    # small): a window over each document would hold a huge document's vocabulary in one task.
+    totals = broadcast_if_small(per_file.groupBy("file_id").agg(F.sum("cnt").alias("total")), rows=n)
     scored = (
         per_file.join(docs, "word")
-        .withColumn("score", (F.col("cnt") / total) * F.log(F.lit(float(n)) / F.col("docs")))
+        .join(totals, "file_id")
+        .withColumn("score", (F.col("cnt") / F.col("total")) * F.log(F.lit(float(n)) / F.col("docs")))
     )
     ranked = top_terms_by(scored, ["file_id"], k, order=[F.col("score").desc(), F.col("word").asc()])
     return corpus.folder.attach(ranked, "path").select("path", "rank", "word", "cnt", "score")
