@@ -1,9 +1,10 @@
 """Session-level helpers: where to keep intermediate tables and when to broadcast.
 
 Intermediate tables (materialized counts, stage markers, streaming checkpoints) go under
-the shared folder that the session names in `spark.checkpoint.dir`. Nothing here sets that
-setting: a cluster names a folder every executor can reach, and a local test session sets
-its own before calling in.
+the shared folder that the session names in `spark.checkpoint.dir` (or that the
+application set with ``SparkContext.setCheckpointDir``). Nothing here chooses that folder:
+a cluster names one every executor can reach, and a local test session sets its own
+before calling in.
 """
 
 from __future__ import annotations
