@@ -9,6 +9,8 @@ cut short.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,7 +160,7 @@ def resolve_chains(vmap: DataFrame) -> DataFrame:
         F.col("__from").alias("variant"), F.col("__from").alias("cur"),
         F.array(F.col("__from")).alias("visited"), F.lit(0).cast("long").alias("steps"),
     )
-    done = None
+    parts: list[DataFrame] = []
     while True:
         step = active.join(vmap, F.col("cur") == F.col("__from"), "left")
         nxt = F.col("__to")
@@ -172,16 +174,15 @@ def resolve_chains(vmap: DataFrame) -> DataFrame:
             F.array_min(F.slice("visited", pos.cast("int"), F.size("visited"))).alias("canonical"),
             "steps",
         )
+        # Each round's finished walkers are stored once; the parts are combined at the end.
+        parts.append(_checkpointed(finished_end.unionByName(cycle)))
         active = _checkpointed(
             moved.filter(pos == 0).select(
                 "variant", nxt.alias("cur"), F.concat("visited", F.array(nxt)).alias("visited"), "steps"
             )
         )
-        finished = finished_end.unionByName(cycle)
-        done = finished if done is None else done.unionByName(finished)
-        done = _checkpointed(done)
         if active.isEmpty():
-            return done
+            return reduce(DataFrame.unionByName, parts)
 
 
 def resolve_variant_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
