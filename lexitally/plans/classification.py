@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexitally.operators.classify import predict, scores, train
 from lexitally.operators.counts import count_terms_by
 from lexitally.plans.corpus import Corpus
-from lexitally.plans.counting import clean_lang
+from lexitally.plans.counting import declared_lang
 
 EVAL_FOLDS = 5
 
@@ -30,7 +30,7 @@ def _language_documents(corpus: Corpus) -> DataFrame:
     """doc, label (cleaned declared language or null), word, cnt; words keep function words."""
     per_file = corpus.stored(count_terms_by(corpus.words(stop=None), ["file_id"]))
     lang = corpus.folder.file_side("declared_lang").select(
-        "file_id", F.when(clean_lang() != "unknown", clean_lang()).alias("label")
+        "file_id", declared_lang().alias("label")
     )
     return per_file.join(lang, "file_id").withColumnRenamed("file_id", "doc")
 

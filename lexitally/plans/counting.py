@@ -277,10 +277,15 @@ def top_terms_by_genre(spark: SparkSession, tables_dir: str, k: int = 25) -> Dat
     return top_terms_by(_counts_by_attribute(corpus, genre, "genre"), ["genre"], k)
 
 
-def clean_lang(c: str = "declared_lang"):
-    """Declared language trimmed of white space and lower-cased; null or empty gives 'unknown'."""
+def declared_lang(c: str = "declared_lang"):
+    """Declared language trimmed of white space and lower-cased; null when null or empty."""
     lang = F.lower(F.regexp_replace(F.col(c), "(?U)\\A\\s+|\\s+\\z", ""))
-    return F.when(lang.isNull() | (lang == ""), F.lit("unknown")).otherwise(lang)
+    return F.when(lang != "", lang)
+
+
+def clean_lang(c: str = "declared_lang"):
+    """Declared language as ranked by language: cleaned, with 'unknown' for null or empty."""
+    return F.coalesce(declared_lang(c), F.lit("unknown"))
 
 
 def top_terms_by_language(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
