@@ -87,3 +87,24 @@ def test_evaluate_ratios(spark):
     assert (rows["verse"]["precision"], rows["verse"]["recall"], rows["verse"]["test_docs"]) == (0.0, None, 0)
     assert (rows["letters"]["precision"], rows["letters"]["recall"]) == (None, None)
     assert rows["*"]["accuracy"] == 0.5 and rows["*"]["test_docs"] == 4
+
+
+def test_language_identifier_matches_direct_formula(spark):
+    folder = tables("sf0.01")
+    corpus = Corpus(spark, folder, stop_list=None)
+
+    def clean(lang):
+        lang = (lang or "").strip().lower()
+        return lang or None
+
+    lang = {r["path"]: clean(r["declared_lang"]) for r in corpus.folder.files.collect()}
+    docs = defaultdict(dict)
+    for r in corpus.counts_by_doc().collect():
+        docs[r["path"]][r["word"]] = r["cnt"]
+    model = _fit({p: (lang[p], ws) for p, ws in docs.items() if lang[p] is not None})
+    expected = {p: _best(_score(model, ws)) for p, ws in docs.items() if lang[p] is None}
+    got = {r["path"]: (r["predicted"], r["score"]) for r in classification.language_identifier(spark, folder).collect()}
+    assert set(got) == set(expected)
+    for p, (label, score) in expected.items():
+        assert got[p][0] == label
+        assert got[p][1] == pytest.approx(score, rel=1e-9)
