@@ -108,3 +108,25 @@ def test_language_identifier_matches_direct_formula(spark):
     for p, (label, score) in expected.items():
         assert got[p][0] == label
         assert got[p][1] == pytest.approx(score, rel=1e-9)
+
+
+def test_declared_language_audit_matches_direct_formula(spark):
+    folder = tables("sf0.01")
+    corpus = Corpus(spark, folder, stop_list=None)
+    lang = {r["path"]: (r["declared_lang"] or "").strip().lower() or None for r in corpus.folder.files.collect()}
+    docs = defaultdict(dict)
+    for r in corpus.counts_by_doc().collect():
+        docs[r["path"]][r["word"]] = r["cnt"]
+    labelled = {p: (lang[p], ws) for p, ws in docs.items() if lang[p] is not None}
+    model = _fit(labelled)
+    expected = {}
+    for p, (declared, ws) in labelled.items():
+        scores = _score(model, ws)
+        predicted, best = _best(scores)
+        if predicted != declared:
+            expected[p] = (declared, predicted, best - scores[declared])
+    got = {r["path"]: (r["declared"], r["predicted"], r["margin"]) for r in
+           classification.declared_language_audit(spark, folder).collect()}
+    assert set(got) == set(expected)
+    for p, (d, pr, m) in expected.items():
+        assert got[p][:2] == (d, pr) and got[p][2] == pytest.approx(m, rel=1e-9) and got[p][2] >= 0

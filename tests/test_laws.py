@@ -109,3 +109,30 @@ def test_lower_case_is_idempotent_and_patterns_keep_length(spark, folder):
     stripped = cleaning.strip_punctuation(spark, folder).withColumnRenamed("text", "s")
     both = stripped.join(lowered, ["path", "line_no"])
     assert both.filter(code_points("s") != code_points("text")).isEmpty()
+
+
+def test_stop_list_fixpoint_equals_round_by_round_simulation(spark, folder):
+    from lexitally.plans import lists
+
+    present = {}
+    for r in Corpus(spark, folder).counts_by_doc().collect():
+        present.setdefault(r["path"], set()).add(r["word"])
+    added, rnd, expected = set(), 0, {}
+    while True:
+        rnd += 1
+        docs = [ws - added for ws in present.values() if ws - added]
+        if not docs:
+            break
+        counts = {}
+        for ws in docs:
+            for w in ws:
+                counts[w] = counts.get(w, 0) + 1
+        new = {w: c / len(docs) for w, c in counts.items() if c / len(docs) >= 0.5}
+        if not new:
+            break
+        for w, share in new.items():
+            expected[w] = (rnd, share)
+        added |= set(new)
+    got = {r["word"]: (r["round"], r["share"]) for r in lists.stop_list_fixpoint(spark, folder).collect()}
+    assert set(got) == set(expected)
+    assert all(got[w][0] == expected[w][0] and abs(got[w][1] - expected[w][1]) < 1e-12 for w in got)
