@@ -52,3 +52,34 @@ def test_broken_pattern_list_names_first_bad_pattern(spark):
         lists.load_skip_patterns(spark, tables("sf0.01"), "broken")
     rows = lists.load_skip_patterns(spark, tables("sf0.01"), "extended").orderBy("seq").collect()
     assert [r["seq"] for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_pattern_match_counts_equal_sequential_walk(spark):
+    import regex
+
+    from lexitally.functions.text import lower_text
+    from lexitally.plans.corpus import Corpus
+
+    folder = tables("sf0.01")
+    corpus = Corpus(spark, folder, patterns="extended")
+    texts = [r[0] for r in corpus.folder.lines().select(lower_text("text")).collect() if r[0] is not None]
+    expected = []
+    for seq, p in enumerate(corpus.patterns, start=1):
+        rx = regex.compile(p)
+        found = [len(rx.findall(t)) for t in texts]
+        expected.append((p, seq, sum(found), sum(1 for n in found if n)))
+        texts = [rx.sub(" ", t) for t in texts]
+    got = sorted(tuple(r) for r in lists.pattern_match_counts(spark, folder).collect())
+    assert got == sorted(expected)
+
+
+def test_word_postings_equal_grouped_counts(spark):
+    from lexitally.plans import counting
+
+    folder = tables("odd")
+    by_word = {}
+    for r in counting.count_terms_by_doc(spark, folder).collect():
+        by_word.setdefault(r["word"], []).append((r["path"], r["cnt"]))
+    got = {r["word"]: (r["docs"], [(p["path"], p["cnt"]) for p in r["postings"]])
+           for r in counting.word_postings(spark, folder).collect()}
+    assert got == {w: (len(ps), sorted(ps, key=lambda x: (-x[1], x[0]))) for w, ps in by_word.items()}
