@@ -8,6 +8,7 @@ all tasks and read back, so later stages reuse them without re-reading any line.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_counts(counts: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -55,5 +56,10 @@ def write_reports_by(ranked: DataFrame, path: str, by: str = "label", mode: str
 
 
 def read_reports_by(spark: SparkSession, path: str, by: str = "label") -> DataFrame:
-    """Read reports written by `write_reports_by`: one row per line, `by` kept as a string."""
-    return spark.read.schema(f"value STRING, {by} STRING").text(path).withColumnRenamed("value", "line")
+    """Read reports written by `write_reports_by`: one row per line, `by` kept as a string.
+
+    An empty value is stored in Spark's default-partition folder and reads back as null;
+    report keys are never null, so null is read as the empty string it came from.
+    """
+    reports = spark.read.schema(f"value STRING, {by} STRING").text(path)
+    return reports.select(F.col("value").alias("line"), F.coalesce(F.col(by), F.lit("")).alias(by))

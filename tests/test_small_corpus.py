@@ -113,3 +113,15 @@ def test_restart_after_each_stage_equals_clean_run(spark, small, tmp_path):
         assert sorted(os.listdir(os.path.join(out, "counts"))) == counts_before
         assert _files(out) == clean
         assert len(rows) == 11
+
+
+def test_empty_label_round_trip(spark, tmp_path):
+    from lexitally.sinks.text import read_reports_by
+
+    docs = {"/corpus/a/-.txt": ["alpha beta gamma"], "/corpus/a/x-y.txt": ["delta delta"]}
+    folder = write_corpus(spark, str(tmp_path / "tables"), docs)
+    out = str(tmp_path / "out")
+    rows = FrequencyReport(spark, folder, out).run().collect()
+    expected = sorted((r["label"], r["line"]) for r in rows if r["scope"] == "document")
+    assert {label for label, _ in expected} == {"", "xy"}
+    assert sorted((r["label"], r["line"]) for r in read_reports_by(spark, f"{out}/by_doc").collect()) == expected
