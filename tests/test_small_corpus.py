@@ -125,3 +125,16 @@ def test_empty_label_round_trip(spark, tmp_path):
     expected = sorted((r["label"], r["line"]) for r in rows if r["scope"] == "document")
     assert {label for label, _ in expected} == {"", "xy"}
     assert sorted((r["label"], r["line"]) for r in read_reports_by(spark, f"{out}/by_doc").collect()) == expected
+
+
+def test_materialized_counts_refuse_existing_target(spark, small, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from lexitally.plans.report import materialize_counts
+
+    target = str(tmp_path / "counts")
+    first = sorted(tuple(r) for r in materialize_counts(spark, small, target).collect())
+    assert first == sorted(tuple(r) for r in spark.read.parquet(target).collect())
+    with pytest.raises(AnalysisException):
+        materialize_counts(spark, small, target)
+    assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == first
