@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,14 +16,24 @@ def documents_of(spark, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+#: Stands for a null doc_id while a document is worked on.
+NO_ID = -(1 << 63)
+
+
 def identified(documents: DataFrame) -> DataFrame:
     """doc_id, text_key, text: a document is its id and its text.
 
     Rows that repeat both are deliveries of one document; rows that share only the id are
-    documents of their own. A null text counts as empty.
+    documents of their own. A null text counts as empty, a null id comes before all others.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    return documents.select("doc_id", F.xxhash64(text).alias("text_key"), text.alias("text"))
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    return documents.select(doc_id.alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+
+
+def original_id() -> Column:
+    """The doc_id as the input had it."""
+    return F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id")
 
 
 def widened(rows: DataFrame, **types: str) -> StructType:
