@@ -20,15 +20,23 @@ def documents_of(spark, tables_dir: str) -> DataFrame:
 NO_ID = -(1 << 63)
 
 
-def identified(documents: DataFrame) -> DataFrame:
+def known_id() -> Column:
+    """doc_id with a value in place of null."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+
+
+def id_and_key() -> tuple[Column, Column]:
+    """doc_id (never null) and text_key, which together identify a document."""
+    return known_id().alias("doc_id"), F.xxhash64(F.coalesce(F.col("text"), F.lit(""))).alias("text_key")
+
+
+def identified(documents: DataFrame, *more: Column) -> DataFrame:
     """doc_id, text_key, text: a document is its id and its text.
 
     Rows that repeat both are deliveries of one document; rows that share only the id are
     documents of their own. A null text counts as empty, a null id comes before all others.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    return documents.select(doc_id.alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    return documents.select(*id_and_key(), F.coalesce(F.col("text"), F.lit("")).alias("text"), *more)
 
 
 def original_id() -> Column:

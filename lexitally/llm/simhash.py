@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.llm.batches import documents_of, key_groups
+from lexitally.llm.batches import documents_of, id_and_key, key_groups
 from lexitally.llm.components import connected_components, stored
 
 SEED = 42
@@ -134,7 +134,9 @@ def linked_fingerprints(fingerprints: DataFrame, distance: int = 3) -> DataFrame
 def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """doc_id, fingerprint (hex) and component_id of each row of documents(doc_id, text).
 
-    component_id is the smallest doc_id that links reach. A text without words, null texts
+    component_id is the smallest doc_id that links reach. Two more columns tell rows and
+    groups apart where ids repeat: text_key, a hash of the text, and component, the group's
+    smallest fingerprint. A text without words, null texts
     included, has fingerprint zero and links like any other; fewer words than a shingle are
     one shingle. Rows that repeat an id each have a row. Other columns are not read.
     """
@@ -142,19 +144,19 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 3) -
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t or "", shingle) for t in batch.column(1).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found.view(np.int64))], ["doc_id", "text_key", "fingerprint"])
 
-    rows = documents.select(F.col("doc_id").cast("long"), "text")
-    marked = stored(rows.mapInArrow(fingerprints, "doc_id long, fingerprint long"), "fingerprints")
+    rows = documents.select(F.col("doc_id").cast("long"), "text", id_and_key()[1])
+    marked = stored(rows.mapInArrow(fingerprints, "doc_id long, text_key long, fingerprint long"), "fingerprints")
     firsts = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     found = connected_components(linked_fingerprints(firsts.select("fingerprint"), distance))
     groups = firsts.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
     smallest = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    ids = groups.join(smallest, "component").select("fingerprint", "component_id")
+    ids = groups.join(smallest, "component").select("fingerprint", "component", "component_id")
     return marked.join(ids, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_key", "component"
     )
 
 

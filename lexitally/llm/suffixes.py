@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.llm.batches import documents_of, identified, key_groups, mix, original_id, runs
+from lexitally.llm.batches import documents_of, identified, key_groups, mix, original_id, runs, widened
 from lexitally.llm.sketch import maybe_repeated, repeated
 from lexitally.llm.spans import covered, with_spans
 from lexitally.llm.windows import sliding_least
@@ -209,14 +209,18 @@ def repeated_strings(documents: DataFrame, length: int = LENGTH, sketch: int = S
     )
 
 
-def without_repeated_strings(documents: DataFrame, length: int = LENGTH, sketch: int = SKETCH) -> DataFrame:
+def without_repeated_strings(
+    documents: DataFrame, length: int = LENGTH, sketch: int = SKETCH, carry: tuple[str, ...] = (), as_text: bool = False
+) -> DataFrame:
     """Each row's doc_id, n_bytes, n_removed, n_spans and kept (binary): its bytes that occur once.
 
     A byte goes if any string of `length` bytes around it starts anywhere else, in the same
     text too; matches don't cross texts. Null texts are empty. Rows that repeat an id and its
-    text are one document and get the same result. Other columns are not read.
+    text are one document and get the same result. Columns named in `carry` come along in a
+    struct `carried`; others are not read. With `as_text`, `kept` is a string, without the
+    rests of characters that were cut.
     """
-    rows = identified(documents)
+    rows = identified(documents, F.struct(*(carry or [F.lit(0)])).alias("carried"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,17 +229,17 @@ def without_repeated_strings(documents: DataFrame, length: int = LENGTH, sketch:
                 data = text.encode()
                 gone = covered(len(data), spans)
                 kept = b"".join(data[a:b] for a, b in zip(*runs(~gone), strict=True)) if spans else data
-                found.append((len(data), len(data) - len(kept), len(runs(gone)[0]), kept))
+                found.append((len(data), len(data) - len(kept), len(runs(gone)[0]), kept.decode(errors="ignore") if as_text else kept))
             columns = zip(*found, strict=True) if found else [[]] * 4
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.string() if as_text else pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+                [batch.column("doc_id"), batch.column("carried"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
+                ["doc_id", "carried", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
     marked = with_spans(rows, repeated_strings(rows, length, sketch)).drop("text_key")
-    kept = marked.mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return kept.withColumn("doc_id", original_id())
+    schema = widened(marked.select("doc_id", "carried"), n_bytes="long", n_removed="long", n_spans="long", kept="string" if as_text else "binary")
+    return marked.mapInArrow(remove, schema).withColumn("doc_id", original_id())
 
 
 def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
