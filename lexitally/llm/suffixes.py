@@ -134,7 +134,8 @@ def _contexts(batches: Iterator[pa.RecordBatch], bits: np.ndarray, length: int,
                     rows.append([key, doc_id, text_key, place, *context, False])
                 elif rows[i][1:4] != [doc_id, text_key, place]:
                     rows[i][6] = True
-                    settled.append((key, doc_id, text_key, place, None, _size(*context), True))
+                    # any key will do for a span that needs no comparison, so a common passage is spread
+                    settled.append((text_key, doc_id, text_key, place, None, _reach(key, *context), True))
             size += len(data)
             if size > GATHERED:
                 yield found()
@@ -143,8 +144,8 @@ def _contexts(batches: Iterator[pa.RecordBatch], bits: np.ndarray, length: int,
     yield found()
 
 
-def _size(before: bytes, after: bytes) -> bytes:
-    return np.array([len(before), len(after)], np.int32).tobytes()
+def _reach(key: int, before: bytes, after: bytes) -> bytes:
+    return np.array([key, len(before), len(after)]).tobytes()
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -170,8 +171,8 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
                 close(last)
             last = key
             if before is None:
-                left, right = np.frombuffer(after, np.int32).tolist()
-                spans.append((doc_id, text_key, place - left, place + right, key))
+                repeat, left, right = np.frombuffer(after, np.int64).tolist()
+                spans.append((doc_id, text_key, place - left, place + right, repeat))
             else:
                 contexts.setdefault((before, after), []).append((doc_id, text_key, place, again))
         if contexts:

@@ -80,9 +80,11 @@ def _candidates(batches: Iterator[pa.RecordBatch], bits: np.ndarray, size: int)
         starts = np.flatnonzero(np.concatenate(([True], ~follows)))
         ends = np.append(starts[1:], len(at))
         ids = [documents[i] for i in doc[starts]]
+        # any key will do for a span that needs no comparison, so a common passage is spread
+        key = np.where(first[starts], keys[starts].view(np.int64), np.array([d[1] for d in ids]))
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(keys[starts].view(np.int64)),
+                pa.array(key),
                 pa.array([d[0] for d in ids], pa.int64()),
                 pa.array([d[1] for d in ids], pa.int64()),
                 pa.array(at[starts], pa.int32()),
