@@ -20,7 +20,7 @@ FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 #: Cells (as a power of 2) of a slice, the part of a row that is merged at one place.
 SLICE = 20
 #: Hashes that a task gathers before it passes on their cells.
-GATHERED = 1 << 22
+GATHERED = 1 << 21
 
 Hashes = Callable[[pa.RecordBatch], Iterator[np.ndarray]]
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from lexitally.llm.batches import documents_of, identified, key_groups, mix, original_id, runs, widened
 from lexitally.llm.sketch import maybe_repeated, repeated
 from lexitally.llm.spans import covered, with_spans
-from lexitally.llm.windows import sliding_least
+from lexitally.llm.windows import changes, first_least
 
 LENGTH = 200
 #: Bytes of the string that a place is chosen by, for repeats of 200 bytes.
@@ -50,10 +50,8 @@ def anchors(text: bytes, length: int, anchor: int) -> tuple[np.ndarray, np.ndarr
             whole = part if whole is None else mix(whole, part)
             at += width
         level, width = mix(level[:-width], level[width:]) if len(level) > width else level[:0], 2 * width
-    # the smallest upper half of a hash wins, then the first place
-    order = (whole & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(whole), dtype=np.uint64)
-    places = sliding_least(order, length - anchor + 1) & np.uint64(0xFFFFFFFF)
-    places = places[np.concatenate(([True], places[1:] != places[:-1]))].astype(np.int64)
+    places = first_least(whole, length - anchor + 1)
+    places = places[changes(places)]
     return places, whole[places]
 
 

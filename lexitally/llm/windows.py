@@ -1,12 +1,13 @@
 """Removing repeated passages: every word in a window of words that occurred before.
 
-Most windows of a corpus occur once. A count-min sketch, merged from the partitions'
-sketches, never underestimates, so windows that it counts once are left out at once. The
-second pass compares exactly the windows that the sketch takes for repeated.
-
-Windows that follow each other in a text travel together under one key, the smallest hash
-of the eight-word runs inside them. Equal windows have equal keys wherever they stand. A
-task sends each different window once and settles its other copies itself, so a passage
+Most windows of a corpus occur once. Each window is known by one of the eight-word runs
+inside it, the first with the smallest hash, so equal windows have equal runs, and windows
+that follow each other mostly share one. A window occurs at most as often as its run. A
+count-min sketch of the runs, merged from the partitions' sketches, never underestimates
+either, so windows that it counts once are left out at once. The second pass compares
+exactly the windows that the sketch takes for repeated.
+
+These travel together under their run's hash. A task sends each different window once and settles its other copies itself, so a passage
 that fills a corpus stays a short list at every key.
 """
 
@@ -26,17 +27,17 @@ from lexitally.llm.spans import covered, with_spans
 
 WINDOW = 20
 #: Cells of each of the sketch's rows, as a power of 2.
-SKETCH = 29
+SKETCH = 27
 #: Words that a task looks at together.
-GATHERED = 2_000_000
+GATHERED = 1_000_000
 
 SPANS = "doc_id long, text_key long, start int, end int"
 
 
-def _hashes(words: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all windows of `size` words, and each window's key."""
+def _hashes(words: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all windows of `size` words, the place of each window's run, and its hash."""
     if len(words) < size:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint64)
     level = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     whole, width, at, inner = None, 1, 0, level
     while width <= size:  # runs of 1, 2, 4, ... words make up a window of any size
@@ -47,7 +48,19 @@ def _hashes(words: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
             whole = part if whole is None else mix(whole, part)
             at += width
         level, width = mix(level[:-width], level[width:]), 2 * width
-    return whole, sliding_least(inner, len(inner) - len(whole) + 1)
+    places = first_least(inner, len(inner) - len(whole) + 1)
+    return whole, places, inner[places]
+
+
+def first_least(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Place of the least of every `size` consecutive hashes, by its upper half; the first of equals."""
+    order = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
+    return (sliding_least(order, size) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    return np.concatenate((np.ones(min(1, len(values)), bool), values[1:] != values[:-1]))
 
 
 def sliding_least(values: np.ndarray, size: int) -> np.ndarray:
@@ -66,8 +79,8 @@ def _candidates(batches: Iterator[pa.RecordBatch], bits: np.ndarray, size: int)
         documents = sorted({d[:2]: d for d in documents}.values())
         parts = []
         for i, (_, _, text) in enumerate(documents):
-            hashes, keys = _hashes(text.encode().split(), size)
-            at = np.flatnonzero(maybe_repeated(hashes, bits))
+            hashes, _, keys = _hashes(text.encode().split(), size)
+            at = np.flatnonzero(maybe_repeated(keys, bits))
             if len(at):
                 parts.append((np.full(len(at), i), at, hashes[at], keys[at]))
         if not parts:
@@ -148,7 +161,8 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, sketch: int = S
     """
     def all_hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for text in batch.column("text").to_pylist():
-            yield _hashes(text.encode().split(), window)[0]
+            _, places, keys = _hashes(text.encode().split(), window)
+            yield keys[changes(places)]
 
     bits = repeated(documents.select("text"), all_hashes, sketch)
     found = documents.select("doc_id", "text_key", "text").mapInArrow(
