@@ -30,7 +30,7 @@ from lexitally.operators.tokens import words as clean
 from lexitally.plans.cleaning import CURRENT_DOCUMENTS_SQL, WORDS_CTE_SQL
 from lexitally.plans.corpus import Corpus
 from lexitally.session import broadcast_if_small
-from lexitally.sources.folder import current_files, distinct_lines
+from lexitally.sources.folder import current_files, distinct_lines, lines_of
 from lexitally.sources.lists import variant_map
 
 T0 = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
@@ -432,7 +432,7 @@ def counts_at_two_times(corpus: Corpus, t0, t1) -> tuple[DataFrame, DataFrame]:
     either = corpus.stored(f0.join(f1, "file_id", "full"))
     n = either.count()
     lines = corpus.folder.all_lines.select("file_id", "line_no", "text")
-    lines = lines.join(broadcast_if_small(either.select("file_id"), rows=n), "file_id", "left_semi")
+    lines = lines_of(lines, either.select("file_id"), n)
     per_file = count_terms_by(
         clean(distinct_lines(lines), corpus.patterns, corpus.stop, corpus.min_length, False), ["file_id"]
     )

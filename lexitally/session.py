@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Upper bound on the rows of a side we broadcast to every task. A side is broadcast only
-# after it has been counted and found below this bound; otherwise the join shuffles, and
-# adaptive execution splits a skewed key (such as one huge file) across tasks.
-BROADCAST_MAX_ROWS = 2_000_000
+# after it has been counted and found below this bound; otherwise the join shuffles.
+BROADCAST_MAX_ROWS = 500_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -55,7 +54,8 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/lexitally/{name}-{uuid.uuid4().hex}"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds `path`, and the path as that system takes it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -64,7 +64,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -74,7 +74,7 @@ def write_small_file(spark: SparkSession, path: str, content: str) -> None:
     A reader that catches the file half written sees content that matches nothing and
     treats the stage as unfinished, which is the safe reading.
     """
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     out = fs.create(hpath, True)
     try:
         out.write(bytearray(content.encode("utf-8")))
@@ -84,7 +84,7 @@ def write_small_file(spark: SparkSession, path: str, content: str) -> None:
 
 def read_small_file(spark: SparkSession, path: str) -> str | None:
     """Content of a small text file, or None when it does not exist."""
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if not fs.exists(hpath):
         return None
     stream = fs.open(hpath)
@@ -112,7 +112,7 @@ def listing_fingerprint(spark: SparkSession, paths: Sequence[str], params: dict
     """
     h = hashlib.sha256(json.dumps(params or {}, sort_keys=True, default=str).encode())
     for p in paths:
-        fs, hp = _hadoop_path(spark, p)
+        fs, hp = hadoop_path(spark, p)
         if not fs.exists(hp):
             h.update(f"{p}:missing".encode())
             continue

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import file_name_of, is_hidden, strip_bom
-from lexitally.session import broadcast_if_small
+from lexitally.session import BROADCAST_MAX_ROWS, broadcast_if_small
 
 LANDING_FIELDS = ("landed_at", "file_id", "action", "declared_lang", "genre", "modified_at")
 
@@ -98,6 +98,17 @@ def distinct_lines(lines: DataFrame, columns=("text",)) -> DataFrame:
     return out
 
 
+def lines_of(lines: DataFrame, files: DataFrame, n_files: int) -> DataFrame:
+    """The lines of `files` (file_id), ready for the removal of copies.
+
+    Files too many to broadcast are joined by a shuffle on file_id. The exchange behind it
+    keeps that partitioning from being used again for the lines, which frees adaptive
+    execution to split the join where one file holds very many of them.
+    """
+    found = lines.join(broadcast_if_small(files, rows=n_files), "file_id", "left_semi")
+    return found if n_files <= BROADCAST_MAX_ROWS else found.repartition("file_id", "line_no")
+
+
 class CorpusFolder:
     """The folder at one point in time, with its current files and their lines.
 
@@ -130,8 +141,8 @@ class CorpusFolder:
     def lines(self, columns=("text",)) -> DataFrame:
         """Distinct lines of current files: file_id, line_no and the requested columns."""
         keep = ["file_id", "line_no", *[c for c in columns if c not in ("file_id", "line_no")]]
-        on_current = self.all_lines.select(*keep).join(self.file_side(), "file_id", "left_semi")
-        return distinct_lines(on_current, columns)
+        current = current_files(self.all_files, self.as_of, []).select("file_id")
+        return distinct_lines(lines_of(self.all_lines.select(*keep), current, self.n_files), columns)
 
     def documents(self, columns=("text",), file_columns=("path", "file_name")) -> DataFrame:
         """Lines tagged with their document: path, file_name, file_id, line_no, text, ..."""
