@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     except UsageError as e:
         print(e, file=sys.stderr)
         return 2
-    print(f"wrote {rows.count()} report lines to {args[1]}")
+    print(f"wrote {rows.count()} report lines to {args[1 + (args[:1] == ["--resume"])]}")
     return 0
 
 

@@ -178,6 +178,7 @@ def line_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per registered file with lines: raw line defects counted over distinct lines."""
     tables = CorpusTables(spark, tables_dir)
     lines = tables.lines.select("file_id", "line_no", "text").join(_registered(tables), "file_id", "left_semi")
+    lines = lines.repartition("file_id", "line_no")  # lets the join split a file that holds very many lines
     per_line = lines.groupBy("file_id", "line_no", "text").agg(F.count(F.lit(1)).alias("d"))
     t = F.col("text")
     per_file = per_line.groupBy("file_id").agg(
@@ -217,6 +218,7 @@ class LineIngest:
             self.spark, [self.tables.path("corpus_files"), self.tables.path("corpus_lines")], {"job": "ingest"}
         )
         if not self.log.finished("lines", fp):
+            self.log.mark("lines", "")  # a run that ends before its marker leaves none behind
             deliveries = _line_deliveries(self.tables.lines)
             files = self.tables.files.select("file_id", "path", "action")
             placed = deliveries.join(broadcast_if_small(files), "file_id", "left")

@@ -247,15 +247,18 @@ class FrequencyReport:
             raise FileExistsError(f"output folder {self.output_dir} already exists")
         # Validate both lists before any work is written.
         _ = self.corpus.stop, self.corpus.patterns
-        fps = self._fingerprints() if self.resume else {s: "clean" for s in STAGES}
+        fps = self._fingerprints()
         mode = "overwrite" if self.resume else "errorifexists"
         counts_path = self.path("counts")
         labels = document_labels(self.corpus)
 
         for stage in STAGES:
             if self.resume and self.log.finished(stage, fps[stage]):
-                pass
-            elif stage == "counts":
+                if stage == stop_after:
+                    return None
+                continue
+            self.log.mark(stage, "")  # what is being rewritten is not finished
+            if stage == "counts":
                 write_counts(self.corpus.counts_by_doc(), counts_path, mode)
             elif stage == "ranked":
                 doc_counts = self.spark.read.parquet(counts_path)
@@ -282,16 +285,18 @@ class FrequencyReport:
 
 
 def run_from_args(spark: SparkSession, args: Sequence[str]) -> DataFrame:
-    """Command-line form: ``<tables> <output> [<stop list> <pattern list>]``.
+    """Command-line form: ``[--resume] <tables> <output> [<stop list> <pattern list>]``.
 
-    Two arguments run the plain report; four apply the named lists. Other argument counts
+    ``--resume`` goes on with an existing output, reusing its finished stages. Two arguments run the plain report; four apply the named lists. Other argument counts
     are refused.
     """
+    resume = list(args[:1]) == ["--resume"]
+    args = args[resume:]
     if len(args) == 2:
-        return FrequencyReport(spark, args[0], args[1], None, None).run()
+        return FrequencyReport(spark, args[0], args[1], None, None, resume=resume).run()
     if len(args) == 4:
-        return FrequencyReport(spark, args[0], args[1], args[2], args[3]).run()
-    raise UsageError("usage: <tables> <output> [<stop list> <pattern list>]")
+        return FrequencyReport(spark, args[0], args[1], args[2], args[3], resume=resume).run()
+    raise UsageError("usage: [--resume] <tables> <output> [<stop list> <pattern list>]")
 
 
 # --- registered jobs -----------------------------------------------------------------
