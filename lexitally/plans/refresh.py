@@ -1,21 +1,21 @@
 """An incrementally maintained per-document count table.
 
-The table holds ``path, word, cnt, file_id`` for the folder as of some time. Refreshing
-it to a later time recounts only the paths whose current landing changed in between: a
-new or replaced path gets the counts of its new landing, a deleted (or now hidden) path
-loses its rows, every other path keeps its rows untouched. No line of an unchanged file is
-read again.
+The table holds ``path, word, cnt, file_id`` for the folder as of some time. Each version
+also keeps the files it reflects, with the number of lines delivered for each. A refresh
+recounts only the paths whose current landing or number of lines changed since: a new or
+replaced path gets the counts of its new landing, a file that received lines is counted
+again, a deleted (or now hidden) path loses its rows, every other path keeps its rows.
 
 Storage: each refresh writes a new version folder ``v=<n>`` and then points the small
-file ``_current`` at it, together with the time the version reflects. Readers follow the
-pointer, so a refresh that fails half way leaves the previous version current; a refresh
-to the time already reflected changes nothing.
+file ``_current`` at it. Readers follow the pointer, so a refresh that fails half way
+leaves the previous version current; a refresh without changes writes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,6 @@ from lexitally.operators.tokens import words
 from lexitally.plans.cleaning import CURRENT_DOCUMENTS_SQL, WORDS_CTE_SQL
 from lexitally.plans.corpus import Corpus
 from lexitally.session import broadcast_if_small, fresh_dir, read_small_file, write_small_file
-from lexitally.sources.folder import as_timestamp, current_files
 
 T0 = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
 
@@ -35,11 +34,6 @@ REFRESH_DOCUMENT_COUNTS_SQL = (
 )
 
 
-def _stamp(t) -> str:
-    t = as_timestamp(t)
-    return "all" if t is None else t.isoformat()
-
-
 class DocumentCountsTable:
     def __init__(self, spark: SparkSession, tables_dir: str, path: str):
         self.spark = spark
@@ -56,9 +50,19 @@ class DocumentCountsTable:
             raise FileNotFoundError(f"no count table at {self.path}")
         return self.spark.read.parquet(f"{self.path}/v={ptr['version']}")
 
-    def _commit(self, df: DataFrame, version: int, as_of) -> None:
+    def _commit(self, df: DataFrame, files: DataFrame) -> None:
+        """Store a version under a name of its own, so what a failed run left is never in the way."""
+        version = uuid.uuid4().hex
         df.write.parquet(f"{self.path}/v={version}")
-        write_small_file(self.spark, f"{self.path}/_current", json.dumps({"version": version, "as_of": _stamp(as_of)}))
+        files.write.parquet(f"{self.path}/files/v={version}")
+        write_small_file(self.spark, f"{self.path}/_current", json.dumps({"version": version}))
+
+    @staticmethod
+    def _files(corpus: Corpus) -> DataFrame:
+        """Current files with the number of lines delivered for each: path, file_id, lines."""
+        delivered = corpus.folder.all_lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
+        current = corpus.folder.files.select("path", "file_id").join(delivered, "file_id", "left")
+        return corpus.stored(current.select("path", "file_id", F.coalesce("lines", F.lit(0)).alias("lines")))
 
     def _counts(self, corpus: Corpus, file_ids: DataFrame | None = None) -> DataFrame:
         """Counts of current documents (optionally only the given landings): path, word, cnt, file_id."""
@@ -72,7 +76,8 @@ class DocumentCountsTable:
         """Count the whole folder as of `as_of` into version 1."""
         if self._pointer() is not None:
             raise FileExistsError(f"a count table already exists at {self.path}")
-        self._commit(self._counts(Corpus(self.spark, self.tables_dir, as_of=as_of)), 1, as_of)
+        corpus = Corpus(self.spark, self.tables_dir, as_of=as_of)
+        self._commit(self._counts(corpus), self._files(corpus))
         return self.read()
 
     def refresh(self, to=None) -> DataFrame:
@@ -80,22 +85,22 @@ class DocumentCountsTable:
         ptr = self._pointer()
         if ptr is None:
             raise FileNotFoundError(f"no count table at {self.path}; build it first")
-        if ptr["as_of"] == _stamp(to):
-            return self.read()
-        from_t = None if ptr["as_of"] == "all" else dt.datetime.fromisoformat(ptr["as_of"])
         corpus = Corpus(self.spark, self.tables_dir, as_of=to)
-        files = corpus.tables.files
-        before = current_files(files, from_t).select("path", F.col("file_id").alias("before"))
-        after = current_files(files, to).select("path", F.col("file_id").alias("after"))
+        files = self._files(corpus)
+        known = self.spark.read.parquet(f"{self.path}/files/v={ptr['version']}")
+        before = known.select("path", F.struct("file_id", "lines").alias("before"))
+        after = files.select("path", F.struct("file_id", "lines").alias("after"))
         changed = before.join(after, "path", "full").filter(
             ~F.col("before").eqNullSafe(F.col("after"))
         )
         changed = corpus.stored(changed)
         n_changed = changed.count()
-        new_ids = changed.filter(F.col("after").isNotNull()).select(F.col("after").alias("file_id"))
+        if not n_changed:
+            return self.read()
+        new_ids = changed.filter(F.col("after").isNotNull()).select(F.col("after.file_id").alias("file_id"))
         fresh = self._counts(corpus, broadcast_if_small(new_ids, rows=n_changed))
         kept = self.read().join(broadcast_if_small(changed.select("path"), rows=n_changed), "path", "left_anti")
-        self._commit(kept.unionByName(fresh), ptr["version"] + 1, to)
+        self._commit(kept.unionByName(fresh), files)
         return self.read()
 
 
