@@ -1,45 +1 @@
 """Column-level building blocks: pure expressions over Spark's built-in functions."""
-
-from lexitally.functions.text import (
-    BOM,
-    DELIMITERS,
-    INTEGER_PATTERN,
-    SPLIT_PATTERN,
-    code_points,
-    collection_of,
-    file_name_of,
-    is_blank,
-    is_hidden,
-    is_integer,
-    literal_character,
-    lower_text,
-    replace_patterns,
-    report_label,
-    report_line,
-    strip_bom,
-    token_array,
-    utc_date,
-    whole_seconds_between,
-)
-
-__all__ = [
-    "BOM",
-    "DELIMITERS",
-    "INTEGER_PATTERN",
-    "SPLIT_PATTERN",
-    "code_points",
-    "collection_of",
-    "file_name_of",
-    "is_blank",
-    "is_hidden",
-    "is_integer",
-    "literal_character",
-    "lower_text",
-    "replace_patterns",
-    "report_label",
-    "report_line",
-    "strip_bom",
-    "token_array",
-    "utc_date",
-    "whole_seconds_between",
-]

@@ -32,8 +32,8 @@ def _col(c: Column | str) -> Column:
 
 
 def lower_text(text: Column | str) -> Column:
-    """Lower-case by the Unicode default mapping; null stays null."""
-    return F.lower(_col(text))
+    """Lower-case by the Unicode default mapping, whatever the JVM's locale; null stays null."""
+    return F.collate(F.lower(F.collate(_col(text), "UNICODE")), "UTF8_BINARY")
 
 
 def strip_bom(text: Column | str, line_no: Column | str) -> Column:

@@ -9,8 +9,7 @@ document's score for g is
 where S_d counts the document's words that are in V (words outside V are ignored). Only
 the last sum depends on (word, class) pairs, and it is a join of the document's words
 with the non-zero class counts; the other terms need one number per document and one per
-class. The classes are few (genres, languages); they are validated to be a small set
-and each document's score row per class is generated from them, so no cross join of
+class. The classes are few (genres, languages); one row for each comes to the driver, and each document's score row per class is generated from them, so no cross join of
 documents and classes is planned.
 """
 
@@ -23,12 +22,6 @@ from pyspark.sql import functions as F
 
 from lexitally.session import broadcast_if_small
 
-MAX_CLASSES = 10_000
-
-
-class TooManyClasses(ValueError):
-    """The label column holds more distinct values than a classifier can enumerate."""
-
 
 def train(labelled: DataFrame, doc: str = "doc", label: str = "label") -> dict:
     """Fit the model from rows (doc, label, word, cnt) of labelled documents.
@@ -41,9 +34,7 @@ def train(labelled: DataFrame, doc: str = "doc", label: str = "label") -> dict:
     words_per_class = labelled.groupBy(label).agg(F.sum("cnt").alias("total"))
     vocab = labelled.select("word").distinct()
     n_vocab = vocab.count()
-    rows = docs_per_class.join(words_per_class, label).limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise TooManyClasses(f"more than {MAX_CLASSES} classes in {label!r}")
+    rows = docs_per_class.join(words_per_class, label).collect()
     n_docs = sum(r["docs"] for r in rows)
     classes = sorted(
         (r[label], math.log(r["docs"] / n_docs), math.log(r["total"] + n_vocab)) for r in rows
@@ -62,7 +53,7 @@ def scores(model: dict, docs: DataFrame, doc: str = "doc", label: str = "label")
             F.struct(F.lit(g).alias(label), F.lit(prior).alias("prior"), F.lit(norm).alias("norm"))
             for g, prior, norm in model["classes"]
         ]
-    )
+    ).cast(f"array<struct<{label}:string,prior:double,norm:double>>")  # without classes nothing is scored
     base = all_docs.select(doc, "s", F.explode(per_class).alias("c")).select(
         doc, F.col("c." + label).alias(label), (F.col("c.prior") - F.col("s") * F.col("c.norm")).alias("base")
     )

@@ -94,7 +94,7 @@ def evaluate(judged: DataFrame, labels: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("test_docs"),
         F.lit(None).cast("double").alias("precision"),
         F.lit(None).cast("double").alias("recall"),
-        (F.count(F.when(right, 1)) / F.count(F.lit(1))).alias("accuracy"),
+        F.try_divide(F.count(F.when(right, 1)), F.count(F.lit(1))).alias("accuracy"),
     )
     return per_label.unionByName(overall)
 

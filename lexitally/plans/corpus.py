@@ -112,7 +112,3 @@ class Corpus:
     def counts(self) -> DataFrame:
         """word, cnt over the whole current corpus."""
         return count_terms(self.words())
-
-    def documents_with_words(self) -> DataFrame:
-        """Number of current documents with at least one kept word, as a one-row frame (n)."""
-        return self.words().select("file_id").distinct().agg(F.count(F.lit(1)).alias("n"))

@@ -114,7 +114,9 @@ def pattern_match_counts(spark: SparkSession, tables_dir: str, list_name: str =
         if j > i:
             chars = [literal_character(patterns[x]) for x in range(i, j)]
             counts = [
-                (F.length(text) - F.length(F.translate(text, c, ""))).alias(f"m{x}") for x, c in zip(range(i, j), chars)
+                # a character that an earlier pattern of the run replaced is no longer there
+                (F.lit(0) if c in chars[: x - i] else F.length(text) - F.length(F.translate(text, c, ""))).alias(f"m{x}")
+                for x, c in zip(range(i, j), chars)
             ]
             run = "".join(dict.fromkeys(chars))
             lines = lines.select(*done, *counts, F.translate(text, run, " " * len(run)).alias("t"))

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from lexitally.functions.text import collection_of
 from lexitally.plans.corpus import Corpus
 
-DISTINCT_RSD = 0.01
+# Size of a distinct-count sketch as a power of 2; 14 gives a standard error below 1%.
+SKETCH_BITS = 14
 TRACKED_ITEMS = 50_000
 REPORT_SHARE = 0.003
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
@@ -34,13 +35,10 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = Corpus(spark, tables_dir)
     coll = corpus.folder.file_side("path").select("file_id", collection_of("path").alias("collection"))
     words = corpus.words().join(coll, "file_id")
-    est = words.rollup("collection").agg(
-        F.approx_count_distinct("word", rsd=DISTINCT_RSD).alias("distinct_est"), F.grouping("collection").alias("g")
-    )
-    return est.select(
-        F.when(F.col("g") == 1, F.lit("*")).otherwise(F.col("collection")).alias("collection"),
-        F.col("distinct_est").cast("long"),
-    )
+    sketches = corpus.stored(words.groupBy("collection").agg(F.hll_sketch_agg("word", SKETCH_BITS).alias("sketch")))
+    whole = sketches.agg(F.lit("*").alias("collection"), F.hll_union_agg("sketch").alias("sketch"))
+    estimate = F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("long")
+    return sketches.unionByName(whole).select("collection", estimate.alias("distinct_est"))
 
 
 def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:

@@ -16,10 +16,6 @@ def write_counts(counts: DataFrame, path: str, mode: str = "errorifexists") -> N
     counts.write.mode(mode).parquet(path)
 
 
-def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def write_report(ranked: DataFrame, path: str, mode: str = "errorifexists", line: str = "line", rank: str = "rank") -> None:
     """Write one ranking as a single text file, lines in rank order.
 

@@ -12,11 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexitally.functions.text import is_blank
-
-# Lists are small files by nature; a pattern list is applied to every line, one regex
-# pass per entry, and is collected to build the expression. Larger lists are refused.
-MAX_PATTERNS = 10_000
+from lexitally.functions.text import is_blank, lower_text
 
 
 class ListError(ValueError):
@@ -86,14 +82,12 @@ def load_skip_patterns(skip_patterns: DataFrame, list_name: str = "default") ->
     Fails if the list is missing or empty, or naming the first pattern (in list order)
     that is not a valid regular expression.
     """
-    rows = pattern_entries(skip_patterns, list_name).orderBy("seq").limit(MAX_PATTERNS + 1).collect()
+    rows = pattern_entries(skip_patterns, list_name).orderBy("seq").collect()
     if not rows:
         present = skip_patterns.filter(F.col("list_name") == list_name).limit(1).count()
         raise ListError(
             f"pattern list {list_name!r} " + ("has no usable pattern" if present else "does not exist")
         )
-    if len(rows) > MAX_PATTERNS:
-        raise ListError(f"pattern list {list_name!r} has more than {MAX_PATTERNS} patterns")
     for r in rows:
         if not r["compiles"]:
             raise ListError(
@@ -110,7 +104,7 @@ def skip_pattern_table(skip_patterns: DataFrame, list_name: str = "default") ->
 
 def _clean_word(c: str):
     # Trim Unicode white space at both ends, then lower-case.
-    return F.lower(F.regexp_replace(F.col(c), "(?U)\\A\\s+|\\s+\\z", ""))
+    return lower_text(F.regexp_replace(F.col(c), "(?U)\\A\\s+|\\s+\\z", ""))
 
 
 def variant_pairs(word_variants: DataFrame) -> DataFrame:

@@ -20,9 +20,13 @@ by the folder rules of the tables.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.session import hadoop_path
+
 LIST_SCHEMAS = {
     "stop_lists": ("entry", "list_name STRING, line_no BIGINT, entry STRING"),
     "skip_patterns": ("pattern", "list_name STRING, line_no BIGINT, pattern STRING"),
@@ -35,6 +39,22 @@ def _decoded_path(col: str = "_metadata.file_path"):
     return F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
 
 
+def list_empty_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """One row per file under `folder` without content, which no Spark reader returns: path, modified_at.
+
+    As when Spark reads a folder, the driver lists it once and skips hidden names.
+    """
+    fs, root = hadoop_path(spark, folder)
+    found, files = [], fs.listFiles(root, recursive)
+    while files.hasNext():
+        status = files.next()
+        if status.getLen() == 0 and not status.getPath().getName().startswith(("_", ".")):
+            path = re.sub("^file:/+", "/", status.getPath().toString())
+            found.append((path, status.getModificationTime()))
+    rows = spark.createDataFrame(found, "path string, millis long")
+    return rows.select("path", F.timestamp_millis("millis").alias("modified_at"))
+
+
 def read_text_lines(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """One row per line of every text file under `folder`: path, file_name, text, modified_at."""
     reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
@@ -75,7 +95,8 @@ def land_text_folder(
     with_ids = lines.withColumn("file_id", F.xxhash64("path")).withColumn(
         "line_no", F.monotonically_increasing_id() + 1
     )
-    files = with_ids.groupBy("file_id", "path").agg(F.max("modified_at").alias("modified_at"))
+    files = with_ids.groupBy("path").agg(F.max("modified_at").alias("modified_at"))
+    files = files.unionByName(list_empty_files(spark, text_folder, recursive)).withColumn("file_id", F.xxhash64("path"))
     files.select(
         "file_id", "path", F.lit("add").alias("action"), F.lit(None).cast("string").alias("declared_lang"),
         F.lit(None).cast("string").alias("genre"), "modified_at", F.col("modified_at").alias("landed_at"),
