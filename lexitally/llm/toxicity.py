@@ -144,15 +144,19 @@ def _separate(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int =
     return w[:-1], float(w[-1])
 
 
+def sampled(rows: DataFrame, size: int) -> DataFrame:
+    """About `size` of the rows at most, chosen by a hash of their doc_id."""
+    chance = F.pmod(F.xxhash64("doc_id", F.lit("toxicity sample")), F.lit(1 << 30)) / float(1 << 30)
+    return rows.filter(chance < size / max(1, rows.count()))
+
+
 def fit_toxicity(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> WordKernelMachine | None:
     """A machine fitted on labelled(doc_id, text, toxic); None if no word tells the classes apart.
 
     More documents than `training_documents` are sampled by a hash of their ids.
     """
     labelled = labelled.filter("toxic is not null and text is not null").select("doc_id", "text", "toxic")
-    n = labelled.count()
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("toxicity sample")), F.lit(1 << 30)) / float(1 << 30)
-    sample = labelled.filter(chance < training_documents / max(1, n))
+    sample = sampled(labelled, training_documents)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -271,5 +275,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = documents_of(spark, tables_dir)
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").filter("toxic is not null")
     labels = labels.filter(~fold).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    machine = fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    # the sample is taken from the labels, so that its bounded table goes to the texts, not they to it
+    chosen = F.broadcast(sampled(labels, TRAINING_DOCUMENTS))
+    machine = fit_toxicity(documents.select("doc_id", "text").join(chosen, "doc_id"))
     return score_toxicity(documents.select("doc_id", fold.alias("held_out"), "text"), machine).drop("text")
