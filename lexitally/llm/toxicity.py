@@ -7,17 +7,21 @@ words would be slow, so each is described by its likeness to a few landmark word
 (the Nyström method), and the fitted machine folds into one weight per letter triple.
 
 Documents are labelled, not words. A word of the labelled documents counts as an insult if
-toxic documents have it far more often than others do. A document scores as its worst word.
+toxic documents have it far more often than others do, beyond what chance gives among so
+many words. Copies of a document teach once, or a toxic text copied often would make
+insults of its ordinary words. A document scores as its worst word.
 """
 
 from __future__ import annotations
 
+import math
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.llm.batches import documents_of, widened
@@ -32,13 +36,13 @@ TRAINING_DOCUMENTS = 20_000
 INSULTS, OTHERS = 200, 3000
 #: Words that all others are compared with: the insults, then what resembles them most.
 LANDMARKS = 700
-#: Evidence (a log-likelihood ratio) from which a word counts as an insult.
+#: Least evidence (a log-likelihood ratio) from which a word counts as an insult.
 EVIDENCE = 15.0
+#: Odd factors, one for each sketch by which copies are known.
+SKETCHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
 LONGEST_WORD = 40
 #: How fast scores leave 0.5 with the distance from the boundary.
 STEEPNESS = 4
-#: Least distance of a learned insult from the boundary, which leaves room for its misspellings.
-SLACK = 0.1
 REMEMBERED = 2_000_000
 
 _SPELLED_OUT = re.compile(r"(?<!\S)(?:[^\W\d_][ .*_-]){3,}[^\W\d_](?!\w)")
@@ -150,13 +154,44 @@ def sampled(rows: DataFrame, size: int) -> DataFrame:
     return rows.filter(chance < size / max(1, rows.count()))
 
 
+def sketches_of(text: str) -> list[int]:
+    """The smallest hash of the text's runs of three words, for each of several hashes."""
+    words = [b"", b"", *text.lower().encode().split()]
+    codes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+    if len(codes) < 3:
+        return [0] * len(SKETCHES)
+    runs = (codes[:-2] * np.uint64(31) + codes[1:-1]) * np.uint64(0xFF51AFD7ED558CCD) + codes[2:]
+    runs ^= runs >> np.uint64(29)
+    return [int((runs * np.uint64(factor)).min() >> np.uint64(1)) for factor in SKETCHES]
+
+
+def without_copies(sample: DataFrame) -> DataFrame:
+    """The rows of a bounded sample(doc_id, text, ...) that resemble none with a smaller doc_id.
+
+    Two texts share a sketch as often as their runs of three words coincide, so a near copy
+    nearly always shares one of them. Rows without doc_id go.
+    """
+    names = [f"sketch_{i}" for i in range(len(SKETCHES))]
+
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.array([sketches_of(t) for t in batch.column(1).to_pylist()], np.int64).reshape(-1, len(names))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found.T)], ["doc_id", *names])
+
+    rows = sample.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
+    rows = rows.mapInArrow(sketched, "doc_id long, " + ", ".join(f"{n} long" for n in names))
+    firsts = [F.min("doc_id").over(Window.partitionBy(n)).alias(f"first_{n}") for n in names]
+    first = rows.select("doc_id", *firsts).filter(" and ".join(f"doc_id = first_{n}" for n in names))
+    return sample.join(F.broadcast(first.select("doc_id").distinct()), "doc_id")
+
+
 def fit_toxicity(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> WordKernelMachine | None:
     """A machine fitted on labelled(doc_id, text, toxic); None if no word tells the classes apart.
 
     More documents than `training_documents` are sampled by a hash of their ids.
     """
     labelled = labelled.filter("toxic is not null and text is not null").select("doc_id", "text", "toxic")
-    sample = sampled(labelled, training_documents)
+    sample = without_copies(sampled(labelled, training_documents))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,10 +215,12 @@ def fit_toxicity(labelled: DataFrame, training_documents: int = TRAINING_DOCUMEN
     # log-likelihood ratio of the word's share among toxic documents against its share overall
     part = lambda k, total: F.when(F.col(k) > 0, F.col(k) * F.log(F.col(k) * n_all / (F.col("n") * total))).otherwise(0.0)
     scored = words.withColumn("evidence", 2 * (part("a", n_toxic) + part("b", n_all - n_toxic)))
+    # among n words, chance alone gives less than one with an evidence of 2 ln n
+    enough = max(EVIDENCE, 2 * math.log(max(1, words.count())))
     likely = F.col("a") * (n_all - n_toxic) > 10 * F.col("b") * n_toxic
     insults = [
         r.word
-        for r in scored.filter(likely & (F.col("evidence") > EVIDENCE) & (F.col("a") > 2))
+        for r in scored.filter(likely & (F.col("evidence") > enough) & (F.col("a") > 2))
         .orderBy(F.desc("evidence"), "word").limit(INSULTS).collect()
     ]
     if not insults:
@@ -203,18 +240,22 @@ def fit_toxicity(labelled: DataFrame, training_documents: int = TRAINING_DOCUMEN
     machine = WordKernelMachine(insults, list(dict.fromkeys([*(r.word for r in hard.collect()), *common])))
     words.unpersist()
     worst = score_toxicity(sample.select((F.col("toxic") > 0).alias("toxic"), "text"), machine).select("toxic", "score").toArrow()
-    cut = _best_cut(worst["score"].to_numpy(), worst["toxic"].to_numpy())
-    machine.bias -= min(cut, float(machine.decide(insults).min()) - SLACK)  # no insult lies near the boundary
+    machine.bias -= _best_cut(worst["score"].to_numpy(), worst["toxic"].to_numpy())
     return machine
 
 
 def _best_cut(scores: np.ndarray, toxic: np.ndarray) -> float:
-    """The lowest decision that tells labelled documents apart nearly as well as the best, by F1."""
+    """The lowest decision that tells labelled documents apart nearly as well as the best, by F1.
+
+    It lies halfway between two scores, so documents of equal score stay on one side.
+    """
     order = np.argsort(-scores, kind="stable")
+    ranked = np.append(scores[order], 0)
     hits = np.cumsum(toxic[order])
     f1 = 2 * hits / (np.arange(1, len(order) + 1) + hits[-1])
+    f1[ranked[:-1] == ranked[1:]] = 0
     best = int(np.flatnonzero(f1 >= 0.98 * f1.max())[-1])
-    between = scores[order[best : best + 2]].clip(1e-9, 1 - 1e-9)
+    between = ranked[best : best + 2].clip(1e-9, 1 - 1e-9)
     return float(np.mean(np.log(between / (1 - between))) / STEEPNESS)
 
 

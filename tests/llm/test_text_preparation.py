@@ -218,3 +218,17 @@ def test_empty_tables(spark):
     assert packing.pack_documents(none, WORDS).count() == 0
     assert language.identify_languages(none, *language.fit_languages(none)).count() == 0
     assert toxicity.score_toxicity(none, toxicity.fit_toxicity(none)).count() == 0
+
+
+def test_a_toxic_text_copied_often_makes_no_insults_of_its_ordinary_words(spark):
+    """The insult and all texts are made up for the test."""
+    draw = random.Random(5)
+    ordinary = ["".join(draw.choices("abdeghilmnoprstu", k=7)) for _ in range(600)]
+    text = lambda n=40: " ".join(draw.choices(ordinary, k=n))
+    once = " ".join("".join(draw.choices("abdeghilmnoprstu", k=8)) for _ in range(60))
+    rows = [(i, f"{text()} you {'grobnik' if i % 5 == 0 else 'friend'} {text()}", int(i % 5 == 0)) for i in range(200)]
+    rows += [(1000 + i, f"{once} grobnik {ordinary[i]}", 1) for i in range(60)]
+    machine = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    asked = spark.createDataFrame([(1, once), (2, "you grobnik"), (3, text()), (4, None)], "doc_id long, text string")
+    found = {r.doc_id: r.predicted for r in toxicity.score_toxicity(asked, machine).collect()}
+    assert found == {1: 0, 2: 1, 3: 0, 4: 0}
