@@ -148,13 +148,13 @@ def corpus_ranking(doc_counts: DataFrame, k: int = K) -> DataFrame:
     return ranked.select("rank", "word", "cnt", report_line("rank", "word", "cnt").alias("line"))
 
 
-def document_ranking(doc_counts: DataFrame, labels: DataFrame, k: int = K) -> DataFrame:
-    """label, rank, word, cnt, line per document whose label no other document shares."""
+def document_ranking(doc_counts: DataFrame, labels: DataFrame, k: int = K, more: Sequence[str] = ()) -> DataFrame:
+    """label, rank, word, cnt, `more`, line per document whose label no other document shares."""
     shared = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
     unique = labels.join(shared.select("label"), "label", "left_anti").select("path", "label")
     ranked = top_terms_by(doc_counts, ["path"], k)
     named = ranked.join(broadcast_if_small(unique), "path")
-    return named.select("label", "rank", "word", "cnt", report_line("rank", "word", "cnt").alias("line"))
+    return named.select("label", "rank", "word", "cnt", *more, report_line("rank", "word", "cnt").alias("line"))
 
 
 def report_rows(corpus_ranked: DataFrame, doc_ranked: DataFrame) -> DataFrame:
