@@ -64,7 +64,10 @@ def _quantised(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def tile(queries: np.ndarray, candidates: np.ndarray, query_ids: np.ndarray, candidate_ids: np.ndarray, k: int):
-    """For each query, its k nearest candidates of the tile as (distance, id), nearest first."""
+    """For each query, its k nearest candidates of the tile as (distance, id), nearest first.
+
+    Rows that repeat an id are one candidate, at the nearest of them.
+    """
     q, q_scale, q_lost = _quantised(queries)
     c, c_scale, c_lost = _quantised(candidates)
     # sums of products of 8-bit numbers are exact in floats: to 1,040 dimensions in single precision
@@ -76,12 +79,17 @@ def tile(queries: np.ndarray, candidates: np.ndarray, query_ids: np.ndarray, can
     lost = q_lost[:, None] + c_lost + 1e-6 * np.sqrt(q_square[:, None] + c_square)
     other = query_ids[:, None] != candidate_ids
     above = np.where(other, rough + lost, np.inf)
+    by_id = np.argsort(candidate_ids, kind="stable")
+    starts = np.flatnonzero(np.diff(candidate_ids[by_id], prepend=candidate_ids[by_id[0]] - 1))
+    if len(starts) < len(by_id):
+        above = np.minimum.reduceat(above[:, by_id], starts, axis=1)
     cut = np.partition(above, k - 1, axis=1)[:, k - 1 : k] if above.shape[1] > k else np.inf
     near = other & (rough - lost <= cut)
     for i in range(len(queries)):
         rows = np.flatnonzero(near[i])
         distance = np.sqrt(((candidates[rows] - queries[i]) ** 2).sum(axis=1))
-        order = np.lexsort((candidate_ids[rows], distance))[:k]
+        order = np.lexsort((candidate_ids[rows], distance))
+        order = order[np.sort(np.unique(candidate_ids[rows[order]], return_index=True)[1])[:k]]
         yield distance[order], candidate_ids[rows[order]]
 
 

@@ -175,6 +175,13 @@ def test_nearest_vectors_against_all_distances(spark):
     assert {r.query_id for r in got} == set(range(7, 300, 50))
 
 
+def test_rows_that_repeat_a_vector_take_one_place(spark):
+    rows = [(0, [1.0, 0.0]), *[(1, [1.0, 0.1])] * 12, *[(1, [1.0, 0.2])] * 3, *((i, [1.0, float(i)]) for i in range(2, 9))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = nearest.nearest_vectors(table.filter("vec_id = 0"), table, 4).collect()
+    assert sorted((r.rank, r.vec_id, round(r.score, 9)) for r in found) == [(1, 1, 0.1), (2, 2, 2.0), (3, 3, 3.0), (4, 4, 4.0)]
+
+
 def test_main_text_leaves_page_furniture_out(spark):
     page = (
         "<html><head><title>T</title><style>p{}</style></head><body><nav><a href='/'>Home</a></nav><article><h1>A &amp; B</h1>"
