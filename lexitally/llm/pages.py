@@ -5,13 +5,19 @@ by its number of words and its link density (the share of its words inside links
 same of the blocks before and after it, and by whether it lies in an element that marks the
 article or in one that marks page furniture. A decision tree, trained on the small table
 of labelled blocks below, says which blocks are main text.
+
+Some marks are loose: pages stand in a form as a whole, or in an element with a class like
+`sidebar-layout`. Such a mark does not count if its element holds most of the page's words,
+nor for an article inside it, unless the page has its article elsewhere.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -54,8 +60,9 @@ LABELLED_BLOCKS = [
     (0, 0, 30, 0.7, 50, 0.0, 4, 1.0, 0),
 ]
 
-#: Elements whose content is never shown as text.
-UNSEEN = "script style noscript template svg iframe object canvas head select option button textarea"
+#: Elements whose content is never shown as text. All that a head may hold is here or empty,
+#: so a head without an end tag ends at the first element of the body.
+UNSEEN = "script style noscript template svg iframe object canvas title select option button textarea"
 #: Elements that hold page furniture, and words that name it in class, id and role.
 FURNITURE = set("nav header footer aside form menu dialog figcaption".split())
 FURNITURE_NAMES = set(
@@ -64,6 +71,8 @@ FURNITURE_NAMES = set(
     "related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget "
     "complementary contentinfo alert".split()
 )
+#: Names that stay furniture however much text they hold, articles inside them included.
+COMMENT_NAMES = set("comment comments disqus replies respond".split())
 ARTICLE = {"article", "main"}
 #: Elements inside a line of text; every other tag ends a block.
 INLINE = set(
@@ -81,27 +90,72 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _NAME_PART = re.compile(r"[a-z]+")
+#: `no-comments` and `with-sidebar` tell of the page, not of what the element holds.
+_TOLD = re.compile(r"(?<![^\s])(?:no|non|not|with|without|has|have|hide)[-_]+[a-z]+")
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+def _furniture_mark(tag: str, attributes: str, in_article: bool) -> str:
+    """How an element marks furniture: "firm", "loose" or not at all ("")."""
     if tag in FURNITURE:
-        return not (tag == "header" and in_article)  # an article's own header holds its title
+        if tag == "header" and in_article:
+            return ""  # an article's own header holds its title
+        if tag != "form":
+            return "firm"
+    elif tag in ("html", "head", "body", "article", "main"):
+        return ""
     names = " ".join("".join(m) for m in _NAMING.findall(attributes)).lower() if attributes else ""
-    return tag not in ("html", "body", "article", "main") and not FURNITURE_NAMES.isdisjoint(_NAME_PART.findall(names))
+    parts = _NAME_PART.findall(_TOLD.sub(" ", names)) if names else []
+    if not COMMENT_NAMES.isdisjoint(parts):
+        return "firm"
+    return "loose" if tag == "form" or not FURNITURE_NAMES.isdisjoint(parts) else ""
+
+
+class _Place(NamedTuple):
+    """Where a block lies: in firm furniture, in an article, in which loosely marked elements.
+
+    The first `outside` of these marks stand around the article, not in it.
+    """
+
+    firm: bool = False
+    article: bool = False
+    marks: tuple[int, ...] = ()
+    outside: int = 0
+
+
+def _in_furniture(places: list[_Place], words: list[int], forms: set[int]) -> list[bool]:
+    """Whether each block is in furniture, once it is known how much text each marked element holds."""
+    held: Counter[int] = Counter()
+    for place, n in zip(places, words, strict=True):
+        for mark in place.marks:
+            held[mark] += n
+    # an article that no mark surrounds or covers is the page's own; what lies beside it is no wrapper
+    own = any(p.article and not p.firm and not p.marks for p in places)
+    beside = {m for p in places for m in (p.marks[: p.outside] if p.article else p.marks)} if own else set()
+    inside = {m for p in places if p.article for m in p.marks[p.outside :]}
+    wrappers = {m for m, n in held.items() if 2 * n > sum(words) and (m in inside or m not in beside)}
+
+    def furniture(place: _Place) -> bool:
+        around, within = place.marks[: place.outside], place.marks[place.outside :]
+        return place.firm or not wrappers.issuperset(within) or (own and not (wrappers | forms).issuperset(around))
+
+    return [furniture(p) for p in places]
 
 
 def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
     """Blocks of a page in order: text, words, link density, in furniture, in an article."""
-    blocks: list[tuple[str, int, float, bool, bool]] = []
-    elements: list[tuple[str, bool, bool]] = [("", False, False)]  # open elements: tag, furniture, article
+    blocks: list[tuple[str, int, float]] = []
+    places: list[_Place] = []
+    elements: list[tuple[str, _Place]] = [("", _Place())]  # open elements
+    forms: set[int] = set()
     parts: list[str] = []
-    linked = links = at = 0
+    linked = links = at = marks = 0
 
     def close() -> None:
         nonlocal linked
         if text := " ".join(html.unescape("".join(parts)).split()):
             words = text.count(" ") + 1
-            blocks.append((text, words, min(1.0, linked / words), *elements[-1][1:]))
+            blocks.append((text, words, min(1.0, linked / words)))
+            places.append(elements[-1][1])
         parts.clear()
         linked = 0
 
@@ -128,24 +182,34 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
         if ending:
             depth = next((i for i in range(len(elements) - 1, 0, -1) if elements[i][0] == tag), 0)
             if depth:
-                if tag in INLINE and elements[-1][1:] != elements[depth - 1][1:]:
+                if tag in INLINE and elements[-1][1] != elements[depth - 1][1]:
                     close()
                 del elements[depth:]
                 links = sum(e[0] == "a" for e in elements)
         elif tag not in VOID and not attributes.endswith("/"):
-            _, furniture, article = elements[-1]
-            article = article or tag in ARTICLE
-            named = _is_furniture(tag, attributes, article)
-            if named and tag in INLINE and not furniture:
-                close()
             if tag in ("p", "li", "td", "tr", "option") and elements[-1][0] == tag:
                 elements.pop()  # these end where the next one begins
-            elements.append((tag, furniture or named, article))
+            place = elements[-1][1]
+            if tag in ARTICLE and not place.article:
+                # a main element is never part of furniture: what seems to hold it was not closed
+                place = _Place(place.firm and tag != "main", True, () if tag == "main" else place.marks, len(place.marks) * (tag != "main"))
+            mark = _furniture_mark(tag, attributes, place.article)
+            if mark and tag in INLINE:
+                close()
+            if mark == "firm":
+                place = place._replace(firm=True)
+            elif mark:
+                marks += 1
+                place = place._replace(marks=(*place.marks, marks))
+                if tag == "form":
+                    forms.add(marks)
+            elements.append((tag, place))
             links += tag == "a"
     if at < len(page):
         read(page[at:])
     close()
-    return blocks
+    furniture = _in_furniture(places, [words for _, words, _ in blocks], forms)
+    return [(*block, f, place.article) for block, f, place in zip(blocks, furniture, places, strict=True)]
 
 
 def fit_tree(spark: SparkSession) -> tuple:

@@ -193,6 +193,27 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert found == {1: ("A & B\nFirst bold text\nShort.", 28), 2: ("", 0), 3: ("", 0)}
 
 
+def test_main_text_survives_marked_wrappers(spark):
+    """The pages are made up for the test."""
+    menu, story = "<div class='menu'><a href='/'>Home</a></div>", "<p>" + "The ship left the old harbour at dawn. " * 8 + "</p>"
+    article = f"<article>{story}<div class='comments'><p>Nice!</p></div></article>"
+    bodies = [
+        f"<form id='f'>{menu}{article}</form>",
+        f"<form id='f'>{menu}<div>{story}</div></form>",
+        f"{menu}<div class='content with-sidebar'>{story}</div>",
+        f"{menu}<div class='sidebar-layout'>{article}</div>",
+        f"{menu}<div class='post no-comments'>{story}</div><div class='post no-comments'>{story}</div>",
+        f"{menu}<main><div class='sidebar-layout'>{story}</div></main>",
+        f"<table><tr><td class='menu'><a href='/'>Home</a><td>{story}</table>",
+    ]
+    pages_of = [f"<html><head><title>T</title></head><body>{b}</body></html>" for b in bodies]
+    pages_of.append(f"<html><head><title>T</title><meta charset='utf-8'><body>{menu}{article}</body></html>")
+    pages_of.append(f"<body><article>{story}</article><div class='related'><article>{story * 3}</article></div></body>")
+    tree = pages.fit_tree(spark)
+    text = " ".join(["The ship left the old harbour at dawn."] * 8)
+    assert [pages.main_text(p, tree) for p in pages_of] == [f"{text}\n{text}" if i == 4 else text for i in range(9)]
+
+
 def test_languages_and_mixtures(spark):
     rng = random.Random(1)
     sounds = {"north": ["sk", "ol", "jar", "und"], "south": ["ita", "lo", "que", "ra"]}
