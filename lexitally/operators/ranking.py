@@ -10,16 +10,19 @@ can fall inside a tie.
 * Per-group top-k is ``row_number`` over a window partitioned by the group with a filter
   on the rank; Spark plans a group limit that drops rows beyond k inside each task before
   the shuffle, so a large group sends at most k rows per task.
+* A ranking of all words is sorted in ranges, one a task. Each range's ranks start behind the
+  words of the ranges before it, so no task sees the whole vocabulary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import report_line
+from lexitally.operators.running import running_sums
 
 
 def frequency_order(cnt: str = "cnt", word: str = "word") -> list[Column]:
@@ -54,3 +57,15 @@ def top_terms_by(
 def format_ranking(ranked: DataFrame, rank: str = "rank", word: str = "word", cnt: str = "cnt") -> DataFrame:
     """Add the report line '<rank>: <word>, <count>'."""
     return ranked.withColumn("line", report_line(rank, word, cnt))
+
+
+def rank_all(counts: DataFrame, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """All rows (word, cnt, docs) with their rank, the running total of cnt and its share of the whole.
+
+    `stored` computes a table once and returns it: the ranges must stay as they were dealt.
+    """
+    order = frequency_order()
+    ranges = stored(counts.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    total = ranges.agg(F.sum("cnt")).first()[0]
+    ranked = running_sums(ranges, [], order, F.col("range"), rank=F.lit(1), running=F.col("cnt"))
+    return ranked.select("rank", "word", "cnt", "docs", "running", (F.col("running") / F.lit(total)).alias("share"))

@@ -25,7 +25,7 @@ from lexitally.functions.text import (
     utc_date,
 )
 from lexitally.operators.counts import count_kept_tokens as _count_kept, count_terms_by, document_frequency as _df
-from lexitally.operators.ranking import sort_by_frequency as _sort, top_terms as _top, top_terms_by
+from lexitally.operators.ranking import rank_all, sort_by_frequency as _sort, top_terms as _top, top_terms_by
 from lexitally.operators.tokens import words as clean
 from lexitally.plans.cleaning import CURRENT_DOCUMENTS_SQL, WORDS_CTE_SQL
 from lexitally.plans.corpus import Corpus
@@ -175,6 +175,13 @@ SELECT count(*)::BIGINT AS words, regr_slope(ln(cnt), ln(rank)) AS slope,
        regr_intercept(ln(cnt), ln(rank)) AS intercept, regr_r2(ln(cnt), ln(rank)) AS r2
 FROM ranked"""
 )
+FULL_WORD_RANKING_SQL = (
+    _WITH_WORDS
+    + """SELECT row_number() OVER by_count AS rank, word, cnt, docs, (sum(cnt) OVER by_count)::BIGINT AS running,
+       (sum(cnt) OVER by_count)::DOUBLE / sum(cnt) OVER () AS share
+FROM (SELECT word, count(*)::BIGINT AS cnt, count(DISTINCT path)::BIGINT AS docs FROM words GROUP BY word)
+WINDOW by_count AS (ORDER BY cnt DESC, word)"""
+)
 TFIDF_TOP_TERMS_BY_DOC_SQL = (
     _WITH_WORDS
     + """, per_word AS (SELECT path, word, count(*) AS cnt FROM words GROUP BY path, word),
@@ -534,3 +541,9 @@ def zipf_fit(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
         F.when(enough, F.regr_intercept("y", "x")).alias("intercept"),
         F.when(enough, F.regr_r2("y", "x")).alias("r2"),
     )
+
+
+def full_word_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word of the current corpus: rank, word, cnt, docs, running (count up to this rank), share of all words."""
+    corpus = Corpus(spark, tables_dir)
+    return rank_all(_df(corpus.counts_by_file(), doc="file_id"), corpus.stored)

@@ -41,6 +41,7 @@ from lexitally.session import (
     write_small_file,
 )
 from lexitally.sinks.text import write_counts, write_report, write_reports_by
+from lexitally.sources.textfiles import land_text_folder
 
 K = 100
 STAGES = ("counts", "ranked", "corpus", "by_doc", "skipped")
@@ -354,3 +355,20 @@ def frequency_report_restart(spark: SparkSession, tables_dir: str, output_dir: s
         output_dir = fresh_dir(spark, "frequency-report-restart")
         FrequencyReport(spark, tables_dir, output_dir, resume=True).run(stop_after="counts")
     return FrequencyReport(spark, tables_dir, output_dir, resume=True).run()
+
+
+def report_text_folder(
+    spark: SparkSession, text_folder: str, output_dir: str, stop_list_file: str, pattern_file: str, k: int = K
+) -> DataFrame:
+    """Both reports over a plain folder of text files, with two plain list files.
+
+    Reads files in sub-folders too. Raises if a list file is missing or has no usable entry,
+    or if the output folder exists.
+    """
+    for path in (stop_list_file, pattern_file):
+        if not path_exists(spark, path):
+            raise FileNotFoundError(f"list file {path} does not exist")
+    if path_exists(spark, output_dir):
+        raise FileExistsError(f"output folder {output_dir} already exists")
+    tables = land_text_folder(spark, text_folder, fresh_dir(spark, "landed"), stop_list_file, pattern_file, recursive=True)
+    return FrequencyReport(spark, tables, output_dir, k=k).run()

@@ -32,9 +32,11 @@ def _write_parallelism(df: DataFrame) -> int:
 
 
 def write_reports_by(ranked: DataFrame, path: str, by: str = "label", mode: str = "errorifexists",
-                     line: str = "line", rank: str = "rank") -> None:
+                     line: str = "line", rank: str = "rank", replace: str = "static") -> None:
     """Write one text file per value of `by` (folder ``by=<value>``), lines in rank order.
 
+    In mode "overwrite", `replace` = "dynamic" leaves the files of all other values as they are.
+
     All rows of one report are sent to one task by hashing `by`; a report has at most k
     rows, so no task receives more than its share of reports. The number of writing
     tasks is the cluster's default parallelism: the cost of this write is one file per
@@ -46,6 +48,7 @@ def write_reports_by(ranked: DataFrame, path: str, by: str = "label", mode: str
         .sortWithinPartitions(by, rank)
         .select(by, line)
         .write.mode(mode)
+        .option("partitionOverwriteMode", replace)
         .partitionBy(by)
         .text(path)
     )

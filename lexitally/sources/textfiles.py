@@ -71,13 +71,13 @@ def read_text_lines(spark: SparkSession, folder: str, recursive: bool = False) -
 def read_list_file(spark: SparkSession, path: str, list_name: str, column: str) -> DataFrame:
     """A list file as (list_name, line_no, <column>) rows with exact line numbers.
 
-    Lines are split on LF, with a CR before it removed as the line terminator; blank
-    entries are kept, since the loaders decide what a blank entry means.
+    LF, CR and CRLF each end a line, as in text files; blank entries are kept, since the
+    loaders decide what a blank entry means.
     """
     whole = spark.read.text(path, wholetext=True)
     # A final line terminator ends the last entry; it does not open another one.
-    body = F.regexp_replace(F.col("value"), "\\r?\\n\\z", "")
-    lines = whole.select(F.posexplode(F.split(body, "\\r?\\n", -1)).alias("i", column))
+    body = F.regexp_replace(F.col("value"), "(\\r\\n|\\r|\\n)\\z", "")
+    lines = whole.select(F.posexplode(F.split(body, "\\r\\n|\\r|\\n", -1)).alias("i", column))
     return lines.select(F.lit(list_name).alias("list_name"), (F.col("i") + 1).cast("long").alias("line_no"), column)
 
 

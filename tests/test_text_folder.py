@@ -65,3 +65,38 @@ def test_reader_file_cases(spark, tmp_path):
     ]
     nested = {r["file_name"] for r in read_text_lines(spark, str(docs), recursive=True).collect()}
     assert "c.txt" in nested
+
+
+def test_a_corpus_written_as_files_reads_back_the_same(spark, tmp_path):
+    from lexitally.sinks.folder import write_text_folder
+    from lexitally.sources.textfiles import read_text_lines
+
+    # Made-up names with characters that paths escape.
+    names = ["/a b/c#d+e%20f.txt", "/a b/é.TXT", "/x/empty", "/x/none.log", "/x/_hidden"]
+    files = spark.createDataFrame(list(enumerate(names)), "file_id long, path string")
+    texts = {0: ["first", None, "  third "], 1: [str(i) for i in range(300)], 2: [""], 4: ["unseen"], 9: ["of no file"]}
+    rows = [(f, n, t) for f, lines in texts.items() for n, t in enumerate(lines)]
+    folder = tmp_path / "texts"
+    write_text_folder(files, spark.createDataFrame(rows, "file_id long, line_no long, text string").repartition(4), str(folder))
+    assert (folder / "a b" / "c#d+e%20f.txt").read_text() == "first\n\n  third \n"
+    assert (folder / "a b" / "é.TXT").read_text().split() == texts[1]
+    assert (folder / "x" / "none.log").read_bytes() == b"" and (folder / "x" / "_hidden").exists()
+    read = {r["file_name"] for r in read_text_lines(spark, str(folder), recursive=True).collect()}
+    assert read == {"c#d+e%20f.txt", "é.TXT", "empty"}
+
+
+def test_report_of_a_text_folder_refuses_bad_arguments(spark, tmp_path):
+    import pytest
+
+    from lexitally.plans.report import report_text_folder
+    from lexitally.sources.lists import ListError
+
+    _write(tmp_path / "docs" / "a.txt", b"keel keel were")
+    _write(tmp_path / "stop.txt", b"were\r\n")
+    _write(tmp_path / "marks.txt", b"\\,\n")
+    _write(tmp_path / "blank.txt", b"\n \n")
+    run = lambda out, stop: report_text_folder(spark, f"{tmp_path}/docs", f"{tmp_path}/{out}", f"{tmp_path}/{stop}", f"{tmp_path}/marks.txt")
+    assert [tuple(r) for r in run("out", "stop.txt").filter("scope = 'corpus'").collect()] == [("corpus", None, 1, "keel", 2, "1: keel, 2")]
+    for out, stop, error in (("out", "stop.txt", FileExistsError), ("new", "missing.txt", FileNotFoundError), ("new", "blank.txt", ListError)):
+        with pytest.raises(error):
+            run(out, stop)
