@@ -64,7 +64,7 @@ LABELLED_BLOCKS = [
 #: so a head without an end tag ends at the first element of the body.
 UNSEEN = "script style noscript template svg iframe object canvas title select option button textarea"
 #: Elements that hold page furniture, and words that name it in class, id and role.
-FURNITURE = set("nav header footer aside form menu dialog figcaption".split())
+FURNITURE = set("nav header footer aside form menu dialog".split())
 FURNITURE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup privacy promo "
@@ -73,7 +73,10 @@ FURNITURE_NAMES = set(
 )
 #: Names that stay furniture however much text they hold, articles inside them included.
 COMMENT_NAMES = set("comment comments disqus replies respond".split())
+#: What a class in an article may start with to mark furniture; other names must be whole there.
+ADDED_NAMES = COMMENT_NAMES | set("ad ads advert newsletter share".split())
 ARTICLE = {"article", "main"}
+HEADINGS = {f"h{i}" for i in range(1, 7)}
 #: Elements inside a line of text; every other tag ends a block.
 INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -88,7 +91,7 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMING = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _NAME_PART = re.compile(r"[a-z]+")
 #: `no-comments` and `with-sidebar` tell of the page, not of what the element holds.
 _TOLD = re.compile(r"(?<![^\s])(?:no|non|not|with|without|has|have|hide)[-_]+[a-z]+")
@@ -101,10 +104,15 @@ def _furniture_mark(tag: str, attributes: str, in_article: bool) -> str:
             return ""  # an article's own header holds its title
         if tag != "form":
             return "firm"
-    elif tag in ("html", "head", "body", "article", "main"):
-        return ""
-    names = " ".join("".join(m) for m in _NAMING.findall(attributes)).lower() if attributes else ""
-    parts = _NAME_PART.findall(_TOLD.sub(" ", names)) if names else []
+    elif tag in ("html", "head", "body", "article", "main") or tag in HEADINGS:
+        return ""  # the id of a heading tells its subject
+    named = _NAMING.findall(attributes) if attributes else []
+    if in_article:
+        # Ids name sections by their subject there, and so do parts of a class.
+        classes = " ".join("".join(m[1:]) for m in named if m[0].lower() != "id").lower().split()
+        parts = [c if c in FURNITURE_NAMES else p for c in classes for p in _NAME_PART.findall(c)[:1] if c in FURNITURE_NAMES or p in ADDED_NAMES]
+    else:
+        parts = _NAME_PART.findall(_TOLD.sub(" ", " ".join("".join(m[1:]) for m in named).lower())) if named else []
     if not COMMENT_NAMES.isdisjoint(parts):
         return "firm"
     return "loose" if tag == "form" or not FURNITURE_NAMES.isdisjoint(parts) else ""

@@ -31,11 +31,11 @@ from lexitally.llm.language import held_out
 SPAN, DECAY = 6, 0.6
 #: Letter triples are hashed to so many cells: exactly for a to z, digits and few others.
 CELLS = 1 << 18
-#: Labelled documents that a model is fitted on, about, and words taken from them.
+#: Labelled documents that a model is fitted on, about, and ordinary words taken from them; all their insults teach.
 TRAINING_DOCUMENTS = 20_000
-INSULTS, OTHERS = 200, 3000
-#: Words that all others are compared with: the insults, then what resembles them most.
-LANDMARKS = 700
+OTHERS = 3000
+#: Words that all others are compared with: insults first, and at least so many of what resembles them most.
+LANDMARKS, MOST_INSULTS, LEAST_OTHERS = 700, 1500, 500
 #: Least evidence (a log-likelihood ratio) from which a word counts as an insult.
 EVIDENCE = 15.0
 #: Odd factors, one for each sketch by which copies are known.
@@ -98,7 +98,7 @@ class WordKernelMachine:
     def __init__(self, insults: list[str], others: list[str], landmarks: int = LANDMARKS):
         words = [*insults, *others]
         y = np.repeat([1.0, -1.0], [len(insults), len(others)])
-        marks = [*insults, *others[: max(0, landmarks - len(insults))]]
+        marks = [*insults[:MOST_INSULTS], *others[: max(LEAST_OTHERS, landmarks - len(insults))]]
         at, cells, values = features(marks)
         present, where = np.unique(cells, return_inverse=True)
         by_mark = np.zeros((len(present), len(marks)))
@@ -221,7 +221,7 @@ def fit_toxicity(labelled: DataFrame, training_documents: int = TRAINING_DOCUMEN
     insults = [
         r.word
         for r in scored.filter(likely & (F.col("evidence") > enough) & (F.col("a") > 2))
-        .orderBy(F.desc("evidence"), "word").limit(INSULTS).collect()
+        .orderBy(F.desc("evidence"), "word").collect()
     ]
     if not insults:
         words.unpersist()
