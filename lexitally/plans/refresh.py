@@ -6,9 +6,10 @@ recounts only the paths whose current landing or number of lines changed since:
 replaced path gets the counts of its new landing, a file that received lines is counted
 again, a deleted (or now hidden) path loses its rows, every other path keeps its rows.
 
-Storage: each refresh writes a new version folder ``v=<n>`` and then points the small
-file ``_current`` at it. Readers follow the pointer, so a refresh that fails half way
-leaves the previous version current; a refresh without changes writes nothing.
+Storage: the table is split into buckets by a hash of the path. A refresh writes the buckets
+of the changed paths anew, under ``data/<commit>/bucket=<b>``, and then points the small file
+``_current`` at the folder of each bucket. Readers follow the pointer, so a refresh that fails
+half way leaves the previous version current; a refresh without changes writes nothing.
 """
 
 from __future__ import annotations
@@ -17,14 +18,14 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.operators.counts import count_terms_by
 from lexitally.operators.tokens import words
 from lexitally.plans.cleaning import CURRENT_DOCUMENTS_SQL, WORDS_CTE_SQL
 from lexitally.plans.corpus import Corpus
-from lexitally.session import broadcast_if_small, fresh_dir, read_small_file, write_small_file
+from lexitally.session import broadcast_if_small, fresh_dir, hadoop_path, read_small_file, write_small_file
 
 T0 = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
 
@@ -34,13 +35,26 @@ REFRESH_DOCUMENT_COUNTS_SQL = (
 )
 
 
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("path"), F.lit(buckets))
+
+
+#: Parts of a new table that are rewritten one by one.
+BUCKETS = 64
+COUNTS = "path string, word string, cnt long, file_id long"
+
+
 class DocumentCountsTable:
-    def __init__(self, spark: SparkSession, tables_dir: str, path: str):
+    """`buckets` counts for a new table; an existing one keeps its own number."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, path: str, buckets: int = BUCKETS):
         self.spark = spark
         self.tables_dir = tables_dir
         self.path = path.rstrip("/")
+        self.buckets = buckets
 
     def _pointer(self) -> dict | None:
+        """The commit of the file table and of each bucket that holds rows, and the number of buckets."""
         raw = read_small_file(self.spark, f"{self.path}/_current")
         return json.loads(raw) if raw else None
 
@@ -48,14 +62,26 @@ class DocumentCountsTable:
         ptr = self._pointer()
         if ptr is None:
             raise FileNotFoundError(f"no count table at {self.path}")
-        return self.spark.read.parquet(f"{self.path}/v={ptr['version']}")
-
-    def _commit(self, df: DataFrame, files: DataFrame) -> None:
-        """Store a version under a name of its own, so what a failed run left is never in the way."""
-        version = uuid.uuid4().hex
-        df.write.parquet(f"{self.path}/v={version}")
-        files.write.parquet(f"{self.path}/files/v={version}")
-        write_small_file(self.spark, f"{self.path}/_current", json.dumps({"version": version}))
+        return self._read(ptr["commits"])
+
+    def _read(self, commits: dict[str, str]) -> DataFrame:
+        if not commits:
+            return self.spark.createDataFrame([], COUNTS)
+        folders = [f"{self.path}/data/{commit}/bucket={bucket}" for bucket, commit in sorted(commits.items())]
+        return self.spark.read.schema(COUNTS).parquet(*folders)
+
+    def _commit(self, counts: DataFrame, files: DataFrame, kept: dict[str, str], buckets: int) -> None:
+        """Store rows under a name of their own, so what a failed run left is never in the way."""
+        commit = uuid.uuid4().hex
+        data = f"{self.path}/data/{commit}"
+        # Several tasks share a bucket, as one document may hold much of it.
+        dealt = counts.withColumn("bucket", _bucket(buckets)).repartition("bucket", F.pmod(F.xxhash64("word"), F.lit(4)))
+        dealt.write.partitionBy("bucket").parquet(data)
+        files.write.parquet(f"{self.path}/files/{commit}")
+        fs, root = hadoop_path(self.spark, data)
+        written = [name.removeprefix("bucket=") for s in fs.listStatus(root) if (name := s.getPath().getName()).startswith("bucket=")]
+        pointer = {"files": commit, "buckets": buckets, "commits": kept | dict.fromkeys(written, commit)}
+        write_small_file(self.spark, f"{self.path}/_current", json.dumps(pointer))
 
     @staticmethod
     def _files(corpus: Corpus) -> DataFrame:
@@ -73,11 +99,11 @@ class DocumentCountsTable:
         return corpus.folder.attach(per_file, "path").select("path", "word", "cnt", "file_id")
 
     def build(self, as_of) -> DataFrame:
-        """Count the whole folder as of `as_of` into version 1."""
+        """Count the whole folder as of `as_of` into a new table."""
         if self._pointer() is not None:
             raise FileExistsError(f"a count table already exists at {self.path}")
         corpus = Corpus(self.spark, self.tables_dir, as_of=as_of)
-        self._commit(self._counts(corpus), self._files(corpus))
+        self._commit(self._counts(corpus), self._files(corpus), {}, self.buckets)
         return self.read()
 
     def refresh(self, to=None) -> DataFrame:
@@ -87,7 +113,7 @@ class DocumentCountsTable:
             raise FileNotFoundError(f"no count table at {self.path}; build it first")
         corpus = Corpus(self.spark, self.tables_dir, as_of=to)
         files = self._files(corpus)
-        known = self.spark.read.parquet(f"{self.path}/files/v={ptr['version']}")
+        known = self.spark.read.parquet(f"{self.path}/files/{ptr['files']}")
         before = known.select("path", F.struct("file_id", "lines").alias("before"))
         after = files.select("path", F.struct("file_id", "lines").alias("after"))
         changed = before.join(after, "path", "full").filter(
@@ -99,8 +125,11 @@ class DocumentCountsTable:
             return self.read()
         new_ids = changed.filter(F.col("after").isNotNull()).select(F.col("after.file_id").alias("file_id"))
         fresh = self._counts(corpus, broadcast_if_small(new_ids, rows=n_changed))
-        kept = self.read().join(broadcast_if_small(changed.select("path"), rows=n_changed), "path", "left_anti")
-        self._commit(kept.unionByName(fresh), files)
+        touched = {str(r[0]) for r in changed.select(_bucket(ptr["buckets"])).distinct().collect()}
+        before = self._read({b: c for b, c in ptr["commits"].items() if b in touched})
+        kept = before.join(broadcast_if_small(changed.select("path"), rows=n_changed), "path", "left_anti")
+        others = {b: c for b, c in ptr["commits"].items() if b not in touched}
+        self._commit(kept.unionByName(fresh), files, others, ptr["buckets"])
         return self.read()
 
 
