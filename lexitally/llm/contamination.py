@@ -3,10 +3,11 @@
 A benchmark text is cut into windows of words. Each window is looked up by its rarest
 words: their postings (document and position) in the training documents, moved back by the
 word's offset in the window, must name the same start. The starts that all lists share are
-few, and there the whole window is compared with the words around the rarest one.
+few, and there the whole window is compared with the document's words. With a slop, the
+lists need only come so near, and every word of the window must stand that near its place.
 
-The index stores postings of only the words that windows are looked up by. Everything
-here is DataFrame operations that Spark runs without Python.
+The index stores postings of only the words that windows are looked up by, and no texts;
+the words of a document are read again only where lists met. Everything here is DataFrame operations that Spark runs without Python.
 """
 
 from __future__ import annotations
@@ -50,8 +51,8 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
 
 
 def _terms(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Postings (doc_id, text_key, n, pos, word, ...) of the words in `wanted`, with the text's words."""
-    rows = documents.select("doc_id", "text_key", "words", F.posexplode("words").alias("pos", "word"))
+    """Postings (word, doc_id, text_key, pos) of the words in `wanted`."""
+    rows = documents.select("doc_id", "text_key", F.posexplode("words").alias("pos", "word"))
     return rows.join(broadcast_if_small(wanted, max_rows=BROADCAST_ROWS), "word")
 
 
@@ -67,46 +68,45 @@ def lookups(windows: DataFrame, documents: DataFrame, lists: int = LISTS) -> Dat
     return ranked.filter(F.col("rank") <= lists).select("window", "rank", "word", "offset")
 
 
-def positional_index(documents: DataFrame, lookup: DataFrame, reach: int) -> DataFrame:
-    """Stored postings of the words looked up: word, doc_id, text_key, pos.
-
-    Those that are some window's rarest word also hold the `reach` words on either side
-    (around, from position `first` on).
-    """
-    wanted = lookup.groupBy("word").agg((F.min("rank") == 1).alias("leads"))
-    first = F.greatest(F.lit(0), F.col("pos") - reach)
-    around = F.when(F.col("leads"), F.slice("words", first + 1, F.col("pos") - first + 1 + reach))
-    return stored(
-        _terms(documents, wanted).select("word", "doc_id", "text_key", "pos", first.alias("first"), around.alias("around")), "postings"
-    )
+def positional_index(documents: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Stored postings (word, doc_id, text_key, pos) of the words that windows are looked up by."""
+    return stored(_terms(documents, lookup.select("word").distinct()), "postings")
 
 
-def matches(index: DataFrame, lookup: DataFrame, windows: DataFrame, lists: int = LISTS, slop: int = 0) -> DataFrame:
+def matches(
+    documents: DataFrame, index: DataFrame, lookup: DataFrame, windows: DataFrame, lists: int = LISTS, slop: int = 0
+) -> DataFrame:
     """Where windows occur: window, doc_id, text_key, start, length, exact.
 
     The lists of a window's rarest words are intersected one by one, each moved by the word's
-    offset. With a `slop`, words may stand so many places off, and `exact` tells phrases
-    from such proximity matches.
+    offset. With a `slop`, a window also occurs at a start from which each of its words stands
+    at most so many places off its own; `exact` tells phrases from such proximity matches.
     """
     small = lambda rows: broadcast_if_small(rows, max_rows=BROADCAST_ROWS)
-    found = index.join(small(lookup.filter("rank = 1").select("window", "word", "offset")), "word").select(
-        "window", "doc_id", "text_key", (F.col("pos") - F.col("offset")).alias("start"), "first", "around"
-    ).filter("start >= 0")
-    found = found.join(small(windows.select("window", F.col("words").alias("phrase"))), "window")
+    keys = ["window", "doc_id", "text_key", "start"]
+
+    def listed(rank: int) -> DataFrame:
+        places = index.join(small(lookup.filter(F.col("rank") == rank).select("window", "word", "offset")), "word")
+        at = F.col("pos") - F.col("offset")
+        near = F.explode(F.sequence(at - slop, at + slop)) if slop else at
+        return places.select("window", "doc_id", "text_key", near.alias("start")).filter("start >= 0").distinct()
+
+    found = listed(1).join(small(windows.select("window", F.col("words").alias("phrase"))), "window")
     for rank in range(2, lists + 1):
-        listed = index.select("word", "doc_id", "text_key", "pos").join(
-            small(lookup.filter(F.col("rank") == rank).select("window", "word", "offset")), "word"
-        ).select("window", "doc_id", "text_key", (F.col("pos") - F.col("offset")).alias("at"))
-        near = F.explode(F.sequence(F.col("at") - slop, F.col("at") + slop)) if slop else F.col("at")
-        listed = listed.select("window", "doc_id", "text_key", near.alias("start")).distinct()
-        keys = ["window", "doc_id", "text_key", "start"]
         # windows with fewer words have no such list
         short = found.filter(F.size("phrase") < rank)
-        found = found.filter(F.size("phrase") >= rank).join(listed, keys, "left_semi").unionByName(short)
-    exact = F.slice("around", F.col("start") - F.col("first") + 1, F.size("phrase")) == F.col("phrase")
-    placed = found.filter(F.col("start") >= F.col("first"))
-    found = placed.select("window", "doc_id", "text_key", "start", F.size("phrase").alias("length"), exact.alias("exact"))
-    return found if slop else found.filter("exact")
+        found = found.filter(F.size("phrase") >= rank).join(listed(rank), keys, "left_semi").unionByName(short)
+    found = stored(found, "starts")
+    document = ["doc_id", "text_key"]
+    texts = documents.select(*document, "words").join(small(found.select(*document).distinct()), document, "left_semi")
+    exact = F.slice("words", F.col("start") + 1, F.size("phrase")) == F.col("phrase")
+    placed = texts.join(small(found), document).withColumns({"length": F.size("phrase"), "exact": exact})
+    if not slop:
+        return placed.filter("exact").select(*keys, "length", "exact").distinct()
+    first = lambda offset: F.greatest(F.lit(0), F.col("start") + offset - slop)
+    around = lambda offset: F.slice("words", first(offset) + 1, F.col("start") + offset + slop + 1 - first(offset))
+    all_near = F.forall(F.transform("phrase", lambda word, offset: F.array_contains(around(offset), word)), lambda near: near)
+    return placed.filter(all_near).select(*keys, "length", "exact").distinct()
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -120,8 +120,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW
     rows = documents.select(*id_and_key(), words(F.col("text")).alias("words"))
     windows = stored(benchmark_windows(benchmark, size), "windows")
     lookup = stored(lookups(windows, rows), "lookups")
-    found = matches(positional_index(rows, lookup, size), lookup, windows)
-    found = found.select("window", "doc_id", "text_key", "start", (F.col("start") + F.col("length")).alias("end")).distinct()
+    found = matches(rows, positional_index(rows, lookup), lookup, windows)
+    found = found.select("window", "doc_id", "text_key", "start", (F.col("start") + F.col("length")).alias("end"))
     found = stored(found, "matches")
 
     document = ["doc_id", "text_key"]

@@ -21,6 +21,8 @@ from lexitally.llm.batches import documents_of, widened
 
 #: Trigrams are hashed to so many cells.
 CELLS = 1 << 17
+#: Characters of a text that are looked at together.
+STRETCH = 1 << 20
 #: Labelled documents per language that a model is fitted on, about.
 TRAINING_DOCUMENTS = 4000
 #: Added to each cell's count, so that no trigram is impossible.
@@ -34,37 +36,50 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
-def trigrams(text: str) -> np.ndarray:
-    """Cells of a text's letter trigrams; other characters count as one blank between words."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = np.where(_letters()[codes], codes, np.uint32(32))
-    codes = codes[np.concatenate(([True], (codes[1:] != 32) | (codes[:-1] != 32)))]
-    if len(codes) < 3:
-        return np.empty(0, np.int64)
-    h = (codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1]) * np.uint32(0x85EBCA77) + codes[2:]
-    return ((h * np.uint32(0xC2B2AE3D)) >> np.uint32(15)).astype(np.int64)
+def trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Cells of a text's letter trigrams and how often each occurs; other characters count as one blank between words.
 
-
-def mixture(likelihood: np.ndarray, steps: int = 12) -> tuple[np.ndarray, float]:
-    """Shares of the languages (columns) that fit the trigrams (rows), and the log-likelihood."""
+    Long texts are read in stretches, so that memory is bounded by the number of cells.
+    """
+    text = f" {text.lower()} "
+    found, before = [], np.empty(0, np.uint32)
+    for start in range(0, len(text), STRETCH):
+        codes = np.frombuffer(text[start : start + STRETCH].encode("utf-32-le", "surrogatepass"), np.uint32)
+        codes = np.concatenate((before, np.where(_letters()[codes], codes, np.uint32(32))))
+        codes = codes[np.concatenate(([True], (codes[1:] != 32) | (codes[:-1] != 32)))]
+        before = codes[-2:]
+        if len(codes) > 2:
+            h = (codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1]) * np.uint32(0x85EBCA77) + codes[2:]
+            found.append(np.unique((h * np.uint32(0xC2B2AE3D)) >> np.uint32(15), return_counts=True))
+    if len(found) == 1:
+        return found[0]
+    total = np.zeros(CELLS if found else 0, np.int64)
+    for cells, counts in found:
+        total[cells] += counts
+    cells = np.flatnonzero(total)
+    return cells, total[cells]
+
+
+def mixture(likelihood: np.ndarray, counts: np.ndarray, steps: int = 12) -> tuple[np.ndarray, float]:
+    """Shares of the languages (columns) that fit the trigrams (rows, with their counts), and the log-likelihood."""
     share = np.full(likelihood.shape[1], 1 / likelihood.shape[1], np.float32)
+    part = (counts / counts.sum()).astype(np.float32)
     for _ in range(steps):
-        total = likelihood @ share
-        share = share * ((1 / total) @ likelihood) / len(total)
-    return share, float(np.log(likelihood @ share).sum(dtype=float))
+        share = share * ((part / (likelihood @ share)) @ likelihood)
+    return share, float(np.log(likelihood @ share) @ counts.astype(float))
 
 
-def identify(cells: np.ndarray, likelihoods: np.ndarray) -> tuple[int, float]:
+def identify(cells: np.ndarray, counts: np.ndarray, likelihoods: np.ndarray) -> tuple[int, float]:
     """Index and share of the main language of a text with these trigrams."""
     likelihood = likelihoods[cells]
     kept = np.arange(likelihood.shape[1])
-    share, fit = mixture(likelihood)
-    penalty = 0.5 * np.log(len(cells)) + 1
+    share, fit = mixture(likelihood, counts)
+    penalty = 0.5 * np.log(counts.sum()) + 1
     while len(kept) > 1:
         # languages with next to no share leave together, then one by one
         stay = share >= max(0.02, min(share.min() * 1.000001, share.max()))
         stay &= np.arange(len(share)) != np.argmin(share)
-        fewer, fewer_fit = mixture(likelihood[:, kept[stay]])
+        fewer, fewer_fit = mixture(likelihood[:, kept[stay]], counts)
         if fewer_fit + penalty * (len(kept) - stay.sum()) < fit:
             break
         kept, share, fit = kept[stay], fewer, fewer_fit
@@ -91,7 +106,8 @@ def fit_languages(labelled: DataFrame, documents_per_language: int = TRAINING_DO
             for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if lang not in found:
                     found[lang] = np.zeros(CELLS, np.int64)
-                found[lang] += np.bincount(trigrams(text), minlength=CELLS)
+                cells, counts = trigrams(text)
+                found[lang][cells] += counts
         for lang, counts in found.items():
             cells = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays(
@@ -112,7 +128,8 @@ def identify_languages(documents: DataFrame, langs: list[str], likelihoods: np.n
     """Each row of `documents` with lang_pred and score, the share of that language in the text.
 
     lang_pred is `und`, with score 0, for a null text, one without a letter, and when no
-    language has been learned. Columns of the same names are replaced.
+    language has been learned. Of languages with equal shares the first by name is taken.
+    Columns of the same names are replaced.
     """
     model = documents.sparkSession.sparkContext.broadcast(likelihoods)
     kept = documents.drop("lang_pred", "score")
@@ -122,8 +139,8 @@ def identify_languages(documents: DataFrame, langs: list[str], likelihoods: np.n
         for batch in batches:
             found, shares = [], []
             for value in batch.column(text).to_pylist():
-                cells = trigrams(value or "")
-                i, share = identify(cells, model.value) if len(cells) and langs else (None, 0.0)
+                cells, counts = trigrams(value or "")
+                i, share = identify(cells, counts, model.value) if len(cells) and langs else (None, 0.0)
                 found.append(UNDETERMINED if i is None else langs[i])
                 shares.append(share)
             yield pa.RecordBatch.from_arrays(

@@ -10,6 +10,7 @@ computed again in double precision. Heaps merge the tiles' winners, so nothing i
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -93,6 +94,16 @@ def tile(queries: np.ndarray, candidates: np.ndarray, query_ids: np.ndarray, can
         yield distance[order], candidate_ids[rows[order]]
 
 
+def grid(queries: int, candidates: int, tasks: int) -> tuple[int, int]:
+    """Rows and columns of a grid of about `tasks` fields in which the two sides meet.
+
+    Queries are copied once a column and candidates once a row, so the side with fewer
+    vectors is copied more often. Copies grow with the square root of the tasks.
+    """
+    rows = min(tasks, max(1, round(math.sqrt(tasks * queries / max(1, candidates)))))
+    return rows, -(-tasks // rows)
+
+
 def nearest_vectors(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
     """query_id, rank, vec_id and score (Euclidean distance) of each query's k nearest candidates.
 
@@ -102,13 +113,13 @@ def nearest_vectors(queries: DataFrame, candidates: DataFrame, k: int = 10) -> D
     is one candidate, at its nearest, and one query, from its nearest row. Fewer than k
     candidates are all returned. Other columns are not read.
     """
-    spark = candidates.sparkSession
-    salts = spark.sparkContext.defaultParallelism
+    rows, columns = grid(queries.count(), candidates.count(), candidates.sparkSession.sparkContext.defaultParallelism)
+    own = lambda n: F.pmod(F.xxhash64("block"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = _blocks(queries, QUERY_BLOCK).select(
-        F.col("dims"), F.col("ids").alias("query_ids"), F.col("values").alias("queries"),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
+        "dims", F.col("ids").alias("query_ids"), F.col("values").alias("queries"), own(rows).alias("row"), every(columns).alias("column")
     )
-    right = _blocks(candidates, CANDIDATE_BLOCK).withColumn("salt", F.pmod(F.xxhash64("block"), F.lit(salts)).cast("int"))
+    right = _blocks(candidates, CANDIDATE_BLOCK).select("dims", "ids", "values", own(columns).alias("column"), every(rows).alias("row"))
 
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,7 +150,7 @@ def nearest_vectors(queries: DataFrame, candidates: DataFrame, k: int = 10) -> D
             ["query_id", "rank", "vec_id", "score"],
         )
 
-    pairs = left.join(right, ["dims", "salt"])
+    pairs = left.join(right, ["dims", "row", "column"])
     winners = pairs.mapInArrow(tiles, "query_id long, scores array<double>, vec_ids array<long>")
     return winners.groupBy("query_id").applyInArrow(merge, "query_id long, rank int, vec_id long, score double")
 

@@ -10,6 +10,10 @@ Documents are labelled, not words. A word of the labelled documents counts as an
 toxic documents have it far more often than others do, beyond what chance gives among so
 many words. Copies of a document teach once, or a toxic text copied often would make
 insults of its ordinary words. A document scores as its worst word.
+
+Some texts are toxic though each of their words is ordinary. From the labelled toxic documents
+that the machine misses, pairs of words are learned that stand together in sentences of toxic
+documents and hardly ever in others. A document with such a pair is toxic too.
 """
 
 from __future__ import annotations
@@ -17,7 +21,9 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +46,9 @@ LANDMARKS, MOST_INSULTS, LEAST_OTHERS = 700, 1500, 500
 EVIDENCE = 15.0
 #: Odd factors, one for each sketch by which copies are known.
 SKETCHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
+#: Words of a sentence within which two make a pair, toxic documents that must share a pair for it to count,
+#: and the score of a document with one.
+REACH, LEAST_SHARED, PAIR_SCORE = 40, 10, 0.9
 LONGEST_WORD = 40
 #: How fast scores leave 0.5 with the distance from the boundary.
 STEEPNESS = 4
@@ -48,6 +57,7 @@ REMEMBERED = 2_000_000
 _SPELLED_OUT = re.compile(r"(?<!\S)(?:[^\W\d_][ .*_-]){3,}[^\W\d_](?!\w)")
 _HINT = re.compile(r" \w[ .*_-]\w[ .*_-]\w[ .*_-]\w")
 _INSERTED = re.compile(r"[\W_]")
+_SENTENCE = re.compile(r"[.!?…]+(?=\s)|\n")
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”„‘’¿¡…–—"
 
 
@@ -185,8 +195,60 @@ def without_copies(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(first.select("doc_id").distinct()), "doc_id")
 
 
-def fit_toxicity(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> WordKernelMachine | None:
-    """A machine fitted on labelled(doc_id, text, toxic); None if no word tells the classes apart.
+def pairs_of(text: str, among: frozenset[str] | None = None) -> set[str]:
+    """Pairs of different words, in alphabetic order, that stand in one sentence; of the words in `among` if given."""
+    found = set()
+    for sentence in _SENTENCE.split(text.lower()):
+        words = [(i, w) for i, w in enumerate(x.strip(_EDGES) for x in sentence.split()) if w and (among is None or w in among)]
+        for k, (i, a) in enumerate(words):
+            for j, b in words[k + 1 : k + REACH]:
+                if j - i < REACH and a != b:
+                    found.add(f"{a} {b}" if a < b else f"{b} {a}")
+    return found
+
+
+def telling_pairs(missed: DataFrame, clean: DataFrame) -> frozenset[str]:
+    """Pairs of words that documents of `missed` share and those of `clean` hardly have.
+
+    Both are bounded samples with a text column.
+    """
+
+    def counted(among: frozenset[str] | None, wanted: frozenset[str] | None):
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = Counter(p for t in batch.column(0).to_pylist() for p in pairs_of(t, among) if wanted is None or p in wanted)
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], ["pair", "n"])
+
+        return count
+
+    of = lambda rows, *filters: rows.select("text").mapInArrow(counted(*filters), "pair string, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    pairs = of(missed, None, None).persist()
+    shared = {r.pair: r.n for r in pairs.filter(F.col("n") >= LEAST_SHARED).collect()}
+    n_pairs = pairs.count()
+    pairs.unpersist()
+    if not shared:
+        return frozenset()
+    elsewhere = {r.pair: r.n for r in of(clean, frozenset(w for p in shared for w in p.split()), frozenset(shared)).collect()}
+    n_missed, n_clean = missed.count(), clean.count()
+    share = n_missed / (n_missed + n_clean)
+
+    def evidence(a: int, b: int) -> float:
+        part = lambda n, expected: n * math.log(n / ((a + b) * expected)) if n else 0.0
+        return 2 * (part(a, share) + part(b, 1 - share))
+
+    enough = max(EVIDENCE, 2 * math.log(n_pairs))
+    return frozenset(p for p, a in shared.items() if a > 10 * elsewhere.get(p, 0) and evidence(a, elsewhere.get(p, 0)) > enough)
+
+
+class ToxicityModel(NamedTuple):
+    """What tells toxic texts: a machine for single words, if any word does, and pairs of ordinary ones."""
+
+    words: WordKernelMachine | None
+    pairs: frozenset[str]
+
+
+def fit_toxicity(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel | None:
+    """A model fitted on labelled(doc_id, text, toxic); None if neither words nor pairs tell the classes apart.
 
     More documents than `training_documents` are sampled by a hash of their ids.
     """
@@ -201,7 +263,8 @@ def fit_toxicity(labelled: DataFrame, training_documents: int = TRAINING_DOCUMEN
                     [pa.array(words, pa.string()), pa.array([int(toxic > 0)] * len(words), pa.int64())], ["word", "toxic"]
                 )
 
-    totals = sample.agg(F.sum((F.col("toxic") > 0).cast("long")), F.count("*")).first()
+    toxic = F.col("toxic") > 0
+    totals = sample.agg(F.sum(toxic.cast("long")), F.count("*")).first()
     n_toxic, n_all = totals[0] or 0, totals[1]
     if not 0 < n_toxic < n_all:
         return None
@@ -225,7 +288,8 @@ def fit_toxicity(labelled: DataFrame, training_documents: int = TRAINING_DOCUMEN
     ]
     if not insults:
         words.unpersist()
-        return None
+        pairs = telling_pairs(sample.filter(toxic), sample.filter(~toxic)) if n_toxic >= LEAST_SHARED else None
+        return ToxicityModel(None, pairs) if pairs else None
     clean = scored.filter(~likely & (F.col("b") > 0))
     common = [r.word for r in clean.orderBy(F.desc("n"), "word").limit(OTHERS).collect()]
     machine = WordKernelMachine(insults, common)
@@ -239,9 +303,19 @@ def fit_toxicity(labelled: DataFrame, training_documents: int = TRAINING_DOCUMEN
     hard = clean.select("word").mapInArrow(closest, "word string, value double").orderBy(F.desc("value"), "word").limit(OTHERS)
     machine = WordKernelMachine(insults, list(dict.fromkeys([*(r.word for r in hard.collect()), *common])))
     words.unpersist()
-    worst = score_toxicity(sample.select((F.col("toxic") > 0).alias("toxic"), "text"), machine).select("toxic", "score").toArrow()
-    machine.bias -= _best_cut(worst["score"].to_numpy(), worst["toxic"].to_numpy())
-    return machine
+    rows = sample.select("doc_id", toxic.alias("toxic"), "text")
+    worst = score_toxicity(rows, ToxicityModel(machine, frozenset())).select("doc_id", "toxic", "score").toArrow()
+    ids, is_toxic, scores = (worst[c].to_numpy() for c in worst.column_names)
+    missed, pairs = ids[is_toxic & (scores < 0.5)], frozenset()
+    if len(missed) >= LEAST_SHARED:
+        rows = sample.join(F.broadcast(sample.sparkSession.createDataFrame([(int(i),) for i in missed], "doc_id long")), "doc_id")
+        pairs = telling_pairs(rows, sample.filter(~toxic))
+    if pairs:  # what pairs tell need not be told by words
+        told = score_toxicity(rows, ToxicityModel(None, pairs)).filter("predicted = 1").select("doc_id").toArrow()
+        left = ~np.isin(ids, told["doc_id"].to_numpy())
+        scores, is_toxic = scores[left], is_toxic[left]
+    machine.bias -= _best_cut(scores, is_toxic)
+    return ToxicityModel(machine, pairs)
 
 
 def _best_cut(scores: np.ndarray, toxic: np.ndarray) -> float:
@@ -281,29 +355,35 @@ class _WordValues(dict):
                 self[word] = max(value, self.get(word, value))
 
 
-def score_toxicity(documents: DataFrame, machine: WordKernelMachine | None) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """Each row of `documents` with score (0 to 1) and predicted (1 from a score of 0.5).
 
-    Null and empty texts have no word and score as an ordinary word does. Without a machine
+    Null and empty texts have no word and score as an ordinary word does. Without a model
     every score is 0. Columns of the same names are replaced.
     """
     kept = documents.drop("score", "predicted")
     text = kept.columns.index("text")
-    shared = documents.sparkSession.sparkContext.broadcast(machine)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = _WordValues(shared.value)
+        machine, pairs = shared.value or (None, frozenset())
+        values = _WordValues(machine)
+        paired = frozenset(w for p in pairs for w in p.split())
         for batch in batches:
-            found = np.full(batch.num_rows, -1.0)
-            if shared.value:
+            column = batch.column(text).to_pylist()
+            scores = np.zeros(batch.num_rows)
+            if machine:
                 if len(values) > REMEMBERED:
                     values.clear()
-                column = batch.column(text).to_pylist()
+                found = np.full(batch.num_rows, -1.0)
                 for start in range(0, len(column), 500):
                     words = [words_of(t or "") for t in column[start : start + 500]]
                     values.learn(set().union(*words))
                     found[start : start + 500] = [max(map(values.__getitem__, w), default=-1.0) for w in words]
-            scores = 1 / (1 + np.exp(-STEEPNESS * found)) if shared.value else np.zeros(batch.num_rows)
+                scores = 1 / (1 + np.exp(-STEEPNESS * found))
+            if pairs:
+                told = [not pairs.isdisjoint(pairs_of(t or "", paired)) for t in column]
+                scores = np.maximum(scores, np.where(told, PAIR_SCORE, 0.0))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])
 
     scored = kept.mapInArrow(score, widened(kept, score="double"))
@@ -318,5 +398,5 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = labels.filter(~fold).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     # the sample is taken from the labels, so that its bounded table goes to the texts, not they to it
     chosen = F.broadcast(sampled(labels, TRAINING_DOCUMENTS))
-    machine = fit_toxicity(documents.select("doc_id", "text").join(chosen, "doc_id"))
-    return score_toxicity(documents.select("doc_id", fold.alias("held_out"), "text"), machine).drop("text")
+    model = fit_toxicity(documents.select("doc_id", "text").join(chosen, "doc_id"))
+    return score_toxicity(documents.select("doc_id", fold.alias("held_out"), "text"), model).drop("text")
