@@ -61,7 +61,7 @@ shared AS (SELECT label, count(*) AS n FROM labels GROUP BY label HAVING count(*
 """
 
 
-def _report_sql(words_cte: str) -> str:
+def report_sql(words_cte: str) -> str:
     return (
         "WITH" + CURRENT_DOCUMENTS_SQL + "," + words_cte + "," + _LABELS_CTE_SQL
         + """
@@ -92,8 +92,8 @@ words AS (
   WHERE length(word) >= 3 AND NOT regexp_full_match(word, '[-+]?[0-9]*'))
 """
 
-FREQUENCY_REPORT_SQL = _report_sql(WORDS_CTE_SQL)
-FREQUENCY_REPORT_PLAIN_SQL = _report_sql(_PLAIN_WORDS_CTE_SQL)
+FREQUENCY_REPORT_SQL = report_sql(WORDS_CTE_SQL)
+FREQUENCY_REPORT_PLAIN_SQL = report_sql(_PLAIN_WORDS_CTE_SQL)
 CORPUS_REPORT_SQL = "SELECT rank, word, cnt, line FROM (" + FREQUENCY_REPORT_SQL + ") WHERE scope = 'corpus'"
 DOCUMENT_REPORTS_SQL = "SELECT label, rank, word, cnt, line FROM (" + FREQUENCY_REPORT_SQL + ") WHERE scope = 'document'"
 MATERIALIZE_COUNTS_SQL = (
