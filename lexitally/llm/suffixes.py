@@ -12,6 +12,10 @@ branches meet, their occurrences share so much to the right of the place and no
 how far they also agree to the left tells, with different bytes before it, a maximal
 repeat. All occurrences below a node take part, each compared only with its neighbours in
 the order of the texts before it, which agree with it longest.
+
+A string that very many texts share, such as a line of a large site, would fill a task with
+its suffixes. Its places are dealt out by the whole 200 bytes around them instead: equal ones
+meet, and the strings of one line part into as many keys as there are texts around it.
 """
 
 from __future__ import annotations
@@ -21,11 +25,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.llm.batches import documents_of, identified, key_groups, mix, original_id, runs, widened
-from lexitally.llm.sketch import maybe_repeated, repeated
+from lexitally.llm.sketch import FREQUENT, Sketch, maybe_in, sketched
 from lexitally.llm.spans import covered, with_spans
 from lexitally.llm.windows import changes, first_least
 
@@ -36,12 +41,15 @@ ANCHOR = 56
 SKETCH = 27
 #: Bytes that a task looks at together.
 GATHERED = 8_000_000
+#: Rows that a task holds at most before it passes them on.
+ROWS = 200_000
 
 
-def anchors(text: bytes, length: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
-    """Chosen places of a text and the hashes of their strings."""
+def anchors(text: bytes, length: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Chosen places of a text, the hashes of their strings, and the first of the strings of
+    `length` bytes that choose each place; the following ones up to the next place's do too."""
     if len(text) < length:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
     level = (np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
     whole, width, at = None, 1, 0
     while width <= anchor:
@@ -51,8 +59,9 @@ def anchors(text: bytes, length: int, anchor: int) -> tuple[np.ndarray, np.ndarr
             at += width
         level, width = mix(level[:-width], level[width:]) if len(level) > width else level[:0], 2 * width
     places = first_least(whole, length - anchor + 1)
-    places = places[changes(places)]
-    return places, whole[places]
+    first = np.flatnonzero(changes(places))
+    places = places[first]
+    return places, whole[places], first
 
 
 def _common(a: bytes, b: bytes) -> int:
@@ -106,10 +115,14 @@ def maximal_repeats(before: list[bytes], after: list[bytes], length: int) -> lis
     return reach
 
 
-def _contexts(batches: Iterator[pa.RecordBatch], bits: np.ndarray, length: int, anchor: int) -> Iterator[pa.RecordBatch]:
-    """Places to compare, each different context once, and spans settled here (without texts)."""
+def _contexts(batches: Iterator[pa.RecordBatch], sketch: Sketch, length: int, anchor: int) -> Iterator[pa.RecordBatch]:
+    """Places to compare, each different context once, and spans settled here (without texts).
+
+    For places of frequent strings there is a row for each string of `length` bytes that
+    chooses them, under its own hash and without texts on both sides.
+    """
     back = length - anchor
-    known: dict[tuple[bytes, bytes], int] = {}
+    known: dict[tuple[bytes, bytes] | int, int] = {}
     rows: list[list] = []
     settled: list[tuple] = []
     size = 0
@@ -124,16 +137,35 @@ def _contexts(batches: Iterator[pa.RecordBatch], bits: np.ndarray, length: int,
     for batch in batches:
         for doc_id, text_key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             data = text.encode()
-            places, hashes = anchors(data, length, anchor)
-            near = maybe_repeated(hashes, bits)
-            for place, key in zip(places[near].tolist(), hashes[near].view(np.int64).tolist(), strict=True):
+            places, hashes, first = anchors(data, length, anchor)
+            near = maybe_in(sketch.repeated, hashes)
+            frequent = maybe_in(sketch.frequent, hashes)[near].tolist()
+            last = np.append(first[1:], len(data) - length + 1)[near].tolist() if len(first) else []
+            chosen = zip(places[near].tolist(), hashes[near].view(np.int64).tolist(), frequent, first[near].tolist(), last, strict=True)
+            for place, key, often, start, end in chosen:
+                if len(rows) + len(settled) > ROWS:
+                    yield found()
+                    known.clear(), rows.clear(), settled.clear()
+                if often:
+                    again = []
+                    for at in range(start, end):
+                        own = xxhash.xxh3_64_intdigest(data[at : at + length])
+                        if (i := known.setdefault(own, len(rows))) == len(rows):
+                            rows.append([own - (1 << 63), doc_id, text_key, at, b"", b"", False])
+                        elif rows[i][1:4] != [doc_id, text_key, at]:
+                            rows[i][6] = True
+                            again.append(at)
+                    if again:  # all of them hold the place, so they cover one span
+                        reach = _reach(key, again[0], again[-1] + length, place)
+                        settled.append((text_key, doc_id, text_key, place, None, reach, True))
+                    continue
                 context = data[max(0, place - back) : place][::-1], data[place : place + length]
                 if (i := known.setdefault(context, len(rows))) == len(rows):
                     rows.append([key, doc_id, text_key, place, *context, False])
                 elif rows[i][1:4] != [doc_id, text_key, place]:
                     rows[i][6] = True
                     # any key will do for a span that needs no comparison, so a common passage is spread
-                    settled.append((text_key, doc_id, text_key, place, None, _reach(key, *context), True))
+                    settled.append((text_key, doc_id, text_key, place, None, _reach(key, place - len(context[0]), place + len(context[1]), place), True))
             size += len(data)
             if size > GATHERED:
                 yield found()
@@ -142,8 +174,8 @@ def _contexts(batches: Iterator[pa.RecordBatch], bits: np.ndarray, length: int,
     yield found()
 
 
-def _reach(key: int, before: bytes, after: bytes) -> bytes:
-    return np.array([key, len(before), len(after)]).tobytes()
+def _reach(key: int, start: int, end: int, place: int) -> bytes:
+    return np.array([key, place - start, end - place]).tobytes()
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -159,7 +191,7 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             for (before, after), (left, right) in zip(names, reach, strict=True):
                 occurrences = contexts[before, after]
                 if len({o[:3] for o in occurrences}) > 1 or any(again for *_, again in occurrences):
-                    left, right = len(before), len(after)
+                    left, right = len(before), len(after) or length
                 if left + right >= length:
                     spans.extend((doc_id, text_key, place - left, place + right, key) for doc_id, text_key, place, _ in occurrences)
             contexts.clear()
@@ -182,12 +214,14 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         )
 
 
-def repeated_strings(documents: DataFrame, length: int = LENGTH, sketch: int = SKETCH) -> DataFrame:
+def repeated_strings(documents: DataFrame, length: int = LENGTH, sketch: int = SKETCH, frequent: int = FREQUENT) -> DataFrame:
     """Spans of bytes (doc_id, text_key, start, end, repeat) that occur more than once.
 
     Takes documents(doc_id, text_key, text). Every occurrence of a repeat of at least
     `length` bytes is covered; spans with the same `repeat` share a string. A larger `sketch`
-    (cells, as a power of 2) sends fewer places to the second pass, to the same result.
+    (cells, as a power of 2) sends fewer places to the second pass, and places whose string
+    occurs more than `frequent` times are dealt out by the strings of `length` bytes around
+    them; neither changes which bytes are covered.
     """
     anchor = max(1, length * ANCHOR // LENGTH)
 
@@ -196,7 +230,7 @@ def repeated_strings(documents: DataFrame, length: int = LENGTH, sketch: int = S
             yield anchors(text.encode(), length, anchor)[1]
 
     rows = documents.select("doc_id", "text_key", "text")
-    bits = repeated(rows.select("text"), hashes, sketch)
+    bits = sketched(rows.select("text"), hashes, sketch, frequent)
     places = rows.mapInArrow(
         lambda batches: _contexts(batches, bits.value, length, anchor),
         "key long, doc_id long, text_key long, place int, before binary, after binary, again boolean",
@@ -209,7 +243,12 @@ def repeated_strings(documents: DataFrame, length: int = LENGTH, sketch: int = S
 
 
 def without_repeated_strings(
-    documents: DataFrame, length: int = LENGTH, sketch: int = SKETCH, carry: tuple[str, ...] = (), as_text: bool = False
+    documents: DataFrame,
+    length: int = LENGTH,
+    sketch: int = SKETCH,
+    carry: tuple[str, ...] = (),
+    as_text: bool = False,
+    frequent: int = FREQUENT,
 ) -> DataFrame:
     """Each row's doc_id, n_bytes, n_removed, n_spans and kept (binary): its bytes that occur once.
 
@@ -236,7 +275,7 @@ def without_repeated_strings(
                 ["doc_id", "carried", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    marked = with_spans(rows, repeated_strings(rows, length, sketch)).drop("text_key")
+    marked = with_spans(rows, repeated_strings(rows, length, sketch, frequent)).drop("text_key")
     schema = widened(marked.select("doc_id", "carried"), n_bytes="long", n_removed="long", n_spans="long", kept="string" if as_text else "binary")
     return marked.mapInArrow(remove, schema).withColumn("doc_id", original_id())
 

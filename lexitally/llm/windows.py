@@ -7,8 +7,10 @@ count-min sketch of the runs, merged from the partitions' sketches, never undere
 either, so windows that it counts once are left out at once. The second pass compares
 exactly the windows that the sketch takes for repeated.
 
-These travel together under their run's hash. A task sends each different window once and settles its other copies itself, so a passage
-that fills a corpus stays a short list at every key.
+These travel together under their run's hash; windows of a frequent run travel under their
+own, so a phrase that many texts share fills no task. A task sends each different window once
+and settles its other copies itself, so a passage that fills a corpus stays a short list at
+every key.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.llm.batches import documents_of, identified, key_groups, mix, original_id, runs
-from lexitally.llm.sketch import maybe_repeated, repeated
+from lexitally.llm.sketch import FREQUENT, Sketch, maybe_in, sketched
 from lexitally.llm.spans import covered, with_spans
 
 WINDOW = 20
@@ -73,15 +75,16 @@ def sliding_least(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def _candidates(batches: Iterator[pa.RecordBatch], bits: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+def _candidates(batches: Iterator[pa.RecordBatch], sketch: Sketch, size: int) -> Iterator[pa.RecordBatch]:
     """Runs of windows to compare (with their hashes), and spans settled here (without)."""
     for documents in _gathered(batches):
         documents = sorted({d[:2]: d for d in documents}.values())
         parts = []
         for i, (_, _, text) in enumerate(documents):
             hashes, _, keys = _hashes(text.encode().split(), size)
-            at = np.flatnonzero(maybe_repeated(keys, bits))
+            at = np.flatnonzero(maybe_in(sketch.repeated, keys))
             if len(at):
+                keys = np.where(maybe_in(sketch.frequent, keys), hashes, keys)
                 parts.append((np.full(len(at), i), at, hashes[at], keys[at]))
         if not parts:
             continue
@@ -152,19 +155,20 @@ def _later(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
         )
 
 
-def repeated_windows(documents: DataFrame, window: int = WINDOW, sketch: int = SKETCH) -> DataFrame:
+def repeated_windows(documents: DataFrame, window: int = WINDOW, sketch: int = SKETCH, frequent: int = FREQUENT) -> DataFrame:
     """Spans of words (doc_id, text_key, start, end) covered by windows that also start earlier.
 
     Takes documents(doc_id, text_key, text) with one row a document. Earlier means in a
     document with a smaller id, or before in the same one. A larger `sketch` (cells, as a
-    power of 2) sends fewer windows to the second pass; it doesn't change the result.
+    power of 2) sends fewer windows to the second pass, and windows whose run occurs more than
+    `frequent` times are dealt out one by one; neither changes the result.
     """
     def all_hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for text in batch.column("text").to_pylist():
             _, places, keys = _hashes(text.encode().split(), window)
             yield keys[changes(places)]
 
-    bits = repeated(documents.select("text"), all_hashes, sketch)
+    bits = sketched(documents.select("text"), all_hashes, sketch, frequent)
     found = documents.select("doc_id", "text_key", "text").mapInArrow(
         lambda batches: _candidates(batches, bits.value, window),
         "key long, doc_id long, text_key long, start int, end int, hashes binary",
@@ -173,7 +177,7 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, sketch: int = S
     return ordered.mapInArrow(lambda batches: _later(batches, window), SPANS)
 
 
-def without_repeated_windows(documents: DataFrame, window: int = WINDOW, sketch: int = SKETCH) -> DataFrame:
+def without_repeated_windows(documents: DataFrame, window: int = WINDOW, sketch: int = SKETCH, frequent: int = FREQUENT) -> DataFrame:
     """Each row's doc_id, n_words, n_removed and kept_text: the words left, joined by a blank.
 
     Words are what ASCII white space separates. Null texts have none. Rows that repeat an id
@@ -181,7 +185,7 @@ def without_repeated_windows(documents: DataFrame, window: int = WINDOW, sketch:
     another document, ordered by a hash of its text. Other columns are not read.
     """
     rows = identified(documents)
-    spans = repeated_windows(rows, window, sketch)
+    spans = repeated_windows(rows, window, sketch, frequent)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

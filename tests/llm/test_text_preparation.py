@@ -94,13 +94,16 @@ def _later_windows(rows, size):
     return found
 
 
-def test_repeated_windows_leave_the_first_occurrence(documents):
+@pytest.mark.parametrize("frequent", [windows.FREQUENT, 2])
+def test_repeated_windows_leave_the_first_occurrence(documents, frequent):
     want = _later_windows(_texts(), 20)
-    got = windows.without_repeated_windows(documents, 20, sketch=20).collect()
+    got = windows.without_repeated_windows(documents, 20, sketch=20, frequent=frequent).collect()
     assert _sorted(tuple(r) for r in got) == _sorted((i, *want[-1 if i is None else i, t or ""]) for i, t in _texts())
 
 
-def test_repeated_strings_go_everywhere(documents):
+@pytest.mark.parametrize(("frequent", "rows_held"), [(suffixes.FREQUENT, suffixes.ROWS), (2, suffixes.ROWS), (2, 5)])
+def test_repeated_strings_go_everywhere(documents, monkeypatch, frequent, rows_held):
+    monkeypatch.setattr(suffixes, "ROWS", rows_held)
     rows = {(i, t or ""): (t or "").encode() for i, t in _texts()}
     starts: dict[bytes, int] = {}
     for data in rows.values():
@@ -114,10 +117,23 @@ def test_repeated_strings_go_everywhere(documents):
                 gone[at : at + 200] = True
         kept = bytes(b for b, g in zip(data, gone, strict=True) if not g)
         want[key] = len(data), int(gone.sum()), len(re.findall(b"\x01+", gone.tobytes())), kept
-    got = suffixes.without_repeated_strings(documents, sketch=20).drop("carried").collect()
+    got = suffixes.without_repeated_strings(documents, sketch=20, frequent=frequent).drop("carried").collect()
     assert _sorted((r[0], *r[1:4], bytes(r[4])) for r in got) == _sorted((i, *want[i, t or ""]) for i, t in _texts())
 
 
+def test_a_line_of_many_texts_is_dealt_out_by_what_stands_around_it(spark):
+    rng = random.Random(5)
+    line = "".join(rng.choices("abcdefgh ", k=190))
+    texts = [f"{rng.getrandbits(800):x}{line}{rng.getrandbits(800):x}" for _ in range(60)]
+    rows = spark.createDataFrame([(i, 0, t) for i, t in enumerate([*texts, "+" + texts[0]])], "doc_id long, text_key long, text string")
+    sketch = suffixes.Sketch(*(np.full((2, 1 << 17), 255, np.uint8) for _ in range(2)))  # every string is repeated and frequent
+    places = [p for b in suffixes._contexts(iter(rows.toArrow().to_batches()), sketch, 200, 56) for p in b.to_pylist()]
+    keys = [p["key"] for p in places if p["before"] is not None]  # others are settled already
+    assert len(set(keys)) == len(keys)
+    spans = suffixes.repeated_strings(rows, sketch=20, frequent=10).collect()
+    assert {s.doc_id for s in spans} == {0, 60} and max(s.end for s in spans) == len(texts[0]) + 1
+
+
 def test_maximal_repeats_against_all_pairs():
     rng = random.Random(3)
     for _ in range(200):
