@@ -18,8 +18,8 @@ def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
 
 def covered(length: int, spans: list[dict] | None) -> np.ndarray:
     """Which of `length` positions lie in a span."""
-    change = np.zeros(length + 1, np.int64)
+    change = np.zeros(length + 1, np.int32)
     if spans:
         np.add.at(change, [s["start"] for s in spans], 1)
         np.add.at(change, [s["end"] for s in spans], -1)
-    return np.cumsum(change[:-1]) > 0
+    return np.cumsum(change[:-1], dtype=np.int32) > 0

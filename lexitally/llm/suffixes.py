@@ -41,6 +41,8 @@ ANCHOR = 56
 SKETCH = 27
 #: Bytes that a task looks at together.
 GATHERED = 8_000_000
+#: Bytes of one text that are hashed together, so that a very long text needs no more memory for it.
+STRETCH = 4_000_000
 #: Rows that a task holds at most before it passes them on.
 ROWS = 200_000
 
@@ -48,8 +50,19 @@ ROWS = 200_000
 def anchors(text: bytes, length: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Chosen places of a text, the hashes of their strings, and the first of the strings of
     `length` bytes that choose each place; the following ones up to the next place's do too."""
-    if len(text) < length:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
+    found = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64))]
+    last = -1
+    for start in range(0, len(text) - length + 1, STRETCH):
+        places, hashes, first = _anchors(text[start : start + STRETCH + length - 1], length, anchor)
+        known = int(places[0] + start == last)  # the stretch before chose it too
+        last = places[-1] + start
+        found.append((places[known:] + start, hashes[known:], first[known:] + start))
+    places, hashes, first = (np.concatenate(parts) for parts in zip(*found, strict=True))
+    return places, hashes, first
+
+
+def _anchors(text: bytes, length: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for a stretch of at least `length` bytes."""
     level = (np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
     whole, width, at = None, 1, 0
     while width <= anchor:

@@ -121,6 +121,16 @@ def test_repeated_strings_go_everywhere(documents, monkeypatch, frequent, rows_h
     assert _sorted((r[0], *r[1:4], bytes(r[4])) for r in got) == _sorted((i, *want[i, t or ""]) for i, t in _texts())
 
 
+def test_stretches_of_a_long_text_choose_the_places_of_the_whole(monkeypatch):
+    rng = random.Random(11)
+    texts = [bytes(rng.choices(b"abc", k=n)) for n in (0, 199, 200, 201, 399, 3000)] + [b"ab" * 700]
+    whole = [suffixes.anchors(t, 200, 56) for t in texts]
+    for stretch in (1, 7, 150, 1000):
+        monkeypatch.setattr(suffixes, "STRETCH", stretch)
+        for text, want in zip(texts, whole, strict=True):
+            assert all(np.array_equal(a, b) for a, b in zip(suffixes.anchors(text, 200, 56), want, strict=True))
+
+
 def test_a_line_of_many_texts_is_dealt_out_by_what_stands_around_it(spark):
     rng = random.Random(5)
     line = "".join(rng.choices("abcdefgh ", k=190))
