@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import literal_character, lower_text
@@ -95,42 +95,40 @@ def pattern_match_counts(spark: SparkSession, tables_dir: str, list_name: str =
 
     Patterns apply in list order to the lower-cased text, each to the output of the one
     before, exactly as in cleaning; a pattern's count is taken on the text it sees. A run
-    of consecutive single-character patterns only turns characters into spaces, so each
-    character of the run is counted on the text entering the run (as a length difference,
-    without a regex pass) and the whole run is replaced by one ``translate``. Every other
-    pattern is one step of ``regexp_count`` and ``regexp_replace``. The plan therefore has
-    one projection per run or regex, not one per pattern.
+    of consecutive single-character patterns only turns characters into spaces, so one regex
+    pass keeps the line's characters of the run, its marks, and one ``translate`` replaces
+    them. Every other pattern is one step of ``regexp_count`` and ``regexp_replace``. Lines
+    with equal marks and counts are grouped before the marks are told apart by pattern.
     """
     corpus = Corpus(spark, tables_dir, patterns=list_name)
     patterns = corpus.patterns
     lines = corpus.folder.lines().select(lower_text("text").alias("t"))
     text = F.col("t")
     done: list[str] = []
-    i = 0
-    while i < len(patterns):
-        j = i
+    matches: list[Column] = []
+    while len(matches) < len(patterns):
+        i = j = len(matches)
         while j < len(patterns) and literal_character(patterns[j]) not in (None, " "):
             j += 1
         if j > i:
-            chars = [literal_character(patterns[x]) for x in range(i, j)]
-            counts = [
-                # a character that an earlier pattern of the run replaced is no longer there
-                (F.lit(0) if c in chars[: x - i] else F.length(text) - F.length(F.translate(text, c, ""))).alias(f"m{x}")
-                for x, c in zip(range(i, j), chars)
-            ]
+            chars = [literal_character(p) for p in patterns[i:j]]
             run = "".join(dict.fromkeys(chars))
-            lines = lines.select(*done, *counts, F.translate(text, run, " " * len(run)).alias("t"))
-            done += [f"m{x}" for x in range(i, j)]
-            i = j
+            others = "[^" + "".join(f"\\x{{{ord(c):x}}}" for c in run) + "]+"
+            marks = F.regexp_replace(text, F.lit(others), F.lit("")).alias(f"m{i}")
+            lines = lines.select(*done, marks, F.translate(text, run, " " * len(run)).alias("t"))
+            of = lambda c, m=F.col(f"m{i}"): F.length(m) - F.length(F.translate(m, c, ""))
+            # a character that an earlier pattern of the run replaced is no longer there
+            matches += [F.lit(0) if c in chars[:x] else of(c) for x, c in enumerate(chars)]
         else:
             p = patterns[i]
             lines = lines.select(*done, F.regexp_count(text, F.lit(p)).alias(f"m{i}"), F.regexp_replace(text, p, " ").alias("t"))
-            done.append(f"m{i}")
-            i += 1
-    per_pattern = F.array(*[F.struct(F.lit(i + 1).alias("seq"), F.col(f"m{i}").alias("m")) for i in range(len(patterns))])
-    tall = lines.select(F.explode(per_pattern).alias("x")).select("x.seq", "x.m")
+            matches.append(F.col(f"m{i}"))
+        done.append(f"m{i}")
+    alike = lines.groupBy(*done).agg(F.count(F.lit(1)).alias("n"))
+    per_pattern = F.array(*[F.struct(F.lit(i + 1).alias("seq"), m.alias("m")) for i, m in enumerate(matches)])
+    tall = alike.select("n", F.explode(per_pattern).alias("x")).select("x.seq", "x.m", "n")
     sums = tall.groupBy("seq").agg(
-        F.sum("m").cast("long").alias("matches"), F.count(F.when(F.col("m") > 0, 1)).alias("lines")
+        F.sum(F.col("m") * F.col("n")).alias("matches"), F.sum(F.when(F.col("m") > 0, F.col("n"))).alias("lines")
     )
     names = F.array(*[F.struct(F.lit(i + 1).alias("seq"), F.lit(p).alias("pattern")) for i, p in enumerate(patterns)])
     listed = lines.sparkSession.range(1).select(F.explode(names).alias("p")).select("p.seq", "p.pattern")

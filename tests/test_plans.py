@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import tables
 
-from lexitally.plans import cleaning, counting
+from lexitally.plans import cleaning, counting, lists
 
 
 def plan(df) -> str:
@@ -41,3 +41,8 @@ def test_lines_scan_reads_only_needed_columns_and_joins_by_broadcast(spark):
 def test_counting_uses_hash_aggregates_on_lines(spark):
     p = plan(counting.count_terms(spark, tables("sf0.01")))
     assert "HashAggregate(keys=[file_id" in p
+
+
+def test_pattern_matches_are_told_apart_after_grouping_the_lines(spark):
+    p = plan(lists.pattern_match_counts(spark, tables("sf0.001")))
+    assert "Generate explode" in p and p.index("Generate explode(array(struct(seq, 1, m") < p.index("HashAggregate(keys=[m0")
