@@ -25,7 +25,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.session import hadoop_path
+from lexitally.session import list_files
 
 LIST_SCHEMAS = {
     "stop_lists": ("entry", "list_name STRING, line_no BIGINT, entry STRING"),
@@ -44,13 +44,11 @@ def list_empty_files(spark: SparkSession, folder: str, recursive: bool = False)
 
     As when Spark reads a folder, the driver lists it once and skips hidden names.
     """
-    fs, root = hadoop_path(spark, folder)
-    found, files = [], fs.listFiles(root, recursive)
-    while files.hasNext():
-        status = files.next()
-        if status.getLen() == 0 and not status.getPath().getName().startswith(("_", ".")):
-            path = re.sub("^file:/+", "/", status.getPath().toString())
-            found.append((path, status.getModificationTime()))
+    found = [
+        (re.sub("^file:/+", "/", path), modified)
+        for path, size, modified in list_files(spark, folder, recursive)
+        if size == 0 and not path.rsplit("/", 1)[1].startswith(("_", "."))
+    ]
     rows = spark.createDataFrame(found, "path string, millis long")
     return rows.select("path", F.timestamp_millis("millis").alias("modified_at"))
 

@@ -21,3 +21,22 @@ def test_files_round_trip(spark, dataset, tmp_path):
     lines = [r["value"] for r in spark.read.text(f"{out}/corpus").collect()]
     assert lines == [r["line"] for r in sorted(corpus, key=lambda r: r["rank"])]
     assert len(lines) == 100
+
+
+def test_a_file_for_each_report_starts_no_processes(spark, tmp_path):
+    """Hadoop's local file system starts processes for every file that it creates."""
+    from lexitally.sinks.text import write_reports_by
+
+    odd = [chr(c) for c in range(1, 256) if chr(c) != "\n"] + ["", "a/b=c", "x" * 100]  # made-up labels
+    rows = spark.createDataFrame([(f"{label}", r, f"{r}: keel") for label in odd for r in (2, 1)], "label string, rank int, line string")
+    out = str(tmp_path / "reports")
+    write_reports_by(rows, out)
+    rows.select("label", "line").write.partitionBy("label").text(str(tmp_path / "spark"))
+    names = lambda folder: {p.name for p in (tmp_path / folder).iterdir() if p.is_dir()}
+    assert names("reports") == names("spark")
+    files = list((tmp_path / "reports").glob("*/*"))
+    assert len(files) == len(odd) and {f.read_text() for f in files} == {"1: keel\n2: keel\n"}
+    # A checksum file beside a report would tell that Hadoop's file system created it.
+    assert not list((tmp_path / "reports").glob("label=*/.*"))
+    write_reports_by(rows.filter("label = 'a'"), out, mode="overwrite")
+    assert names("reports") == {"label=a"}

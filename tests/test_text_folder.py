@@ -100,3 +100,18 @@ def test_report_of_a_text_folder_refuses_bad_arguments(spark, tmp_path):
     for out, stop, error in (("out", "stop.txt", FileExistsError), ("new", "missing.txt", FileNotFoundError), ("new", "blank.txt", ListError)):
         with pytest.raises(error):
             run(out, stop)
+
+
+def test_listing_finds_what_spark_lists(spark, tmp_path):
+    from lexitally.session import hadoop_path, list_files
+
+    for name in ("a b.txt", "é#%.txt", "sub/empty", "sub/_hidden", "sub/deep/x.txt", ".x.txt.crc"):
+        _write(tmp_path / name, b"" if name.endswith("empty") else b"keel")
+    fs, root = hadoop_path(spark, str(tmp_path))
+    for recursive in (True, False):
+        found, want = fs.listFiles(root, recursive), set()
+        while found.hasNext():
+            s = found.next()
+            want.add((s.getPath().toString(), s.getLen(), s.getModificationTime()))
+        assert set(list_files(spark, str(tmp_path), recursive)) == want and len(want) == (5 if recursive else 2)
+    assert [f[1] for f in list_files(spark, f"file://{tmp_path}/a b.txt")] == [4]
