@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lexitally.plans.corpus import Corpus
 from lexitally.plans.report import DOCUMENT_REPORTS_SQL, document_labels, document_ranking
-from lexitally.session import ensure_checkpoint_dir, fresh_dir, hadoop_path, read_small_file, write_small_file
+from lexitally.session import ensure_checkpoint_dir, fresh_dir, hadoop_path, path_exists, read_small_file, write_small_file
 from lexitally.sinks.text import write_reports_by
 
 T0 = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
@@ -49,6 +49,7 @@ class PublishedReports:
         self.spark = spark
         self.path = path.rstrip("/")
         self.run = uuid.uuid4().hex
+        self.own = not path_exists(spark, self.reports)  # no earlier run left files there
 
     @property
     def reports(self) -> str:
@@ -80,7 +81,7 @@ class PublishedReports:
         counts = {r["action"]: r["count"] for r in compared.groupBy("action").count().collect()}
         if counts.keys() & {"added", "changed"}:
             fresh = compared.filter(F.col("action").isin("added", "changed")).select("label")
-            write_reports_by(reports.join(fresh, "label", "left_semi"), self.reports, mode="overwrite", replace="dynamic")
+            write_reports_by(reports.join(fresh, "label", "left_semi"), self.reports, mode="overwrite", replace="dynamic", own=self.own)
         if "removed" in counts:
             self._remove(compared.filter((F.col("action") == "removed") & (F.col("writer") == self.run)))
         if counts.keys() - {"unchanged"}:

@@ -93,3 +93,14 @@ def test_full_ranking(spark, scratch):
     corpus = write_corpus(spark, f"{scratch}/tables", {"/c/a.txt": ["oar mast oar"], "/c/b.txt": ["oar keel", "keel mast"], "/c/c.txt": []})
     rows = sorted(map(tuple, full_word_ranking(spark, corpus).collect()))
     assert rows == [(1, "oar", 3, 2, 3, 3 / 7), (2, "keel", 2, 1, 5, 5 / 7), (3, "mast", 2, 2, 7, 1.0)]
+
+
+def test_published_files_are_replaced_by_their_own_run_and_by_later_ones(spark, scratch):
+    corpus, out = _corpus(spark, f"{scratch}/tables"), f"{scratch}/published"
+    published = PublishedReports(spark, out)
+    for d in (1, 2):
+        published.publish(reports_at(spark, corpus, day(d, 23)))
+    # A checksum file would tell that Hadoop's file system, which starts processes for each file, wrote it.
+    assert sorted(p.name for p in Path(out).glob("by_doc/label=*/*")) == ["part-00000.txt"] * 2
+    PublishedReports(spark, out).publish(reports_at(spark, corpus, day(4, 23)))
+    assert len(list(Path(out).glob("by_doc/label=b/*.txt"))) == 1
