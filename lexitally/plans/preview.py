@@ -1,7 +1,8 @@
 """What a change of the word lists would do to the reports, before the change is made.
 
-The current corpus is cleaned twice, by the lists in use and by the proposed ones. Both
-runs read the same lines, which are freed of copies once, and share one count table.
+The current corpus is cleaned by the patterns in use and by the proposed ones. Lines that both
+leave the same are split and counted once for both runs. The runs share one count table, from
+which each removes its own stop words.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.operators.tokens import words
+from lexitally.functions.text import lower_text, replace_patterns
+from lexitally.operators.tokens import keep_words, remove_stop_words, split_tokens
 from lexitally.plans.cleaning import WORDS_CTE_SQL
 from lexitally.plans.corpus import DEFAULT_LIST, Corpus
 from lexitally.plans.report import FREQUENCY_REPORT_SQL, K, corpus_ranking, document_labels, document_ranking, report_rows, report_sql
@@ -59,16 +61,21 @@ def preview_list_change(
         "old": (corpus.patterns, corpus.stop),
         "new": (load_skip_patterns(corpus.tables.skip_patterns, patterns).patterns, joined_stop_lists(corpus.tables.stop_lists, stop_lists)),
     }
-    lines = corpus.folder.lines()
-    runs = [words(lines, *rule, corpus.min_length, with_pos=False).withColumn("run", F.lit(run)) for run, rule in rules.items()]
-    counts = runs[0].unionByName(runs[1]).groupBy("run", "file_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    lowered = corpus.folder.lines().select("file_id", lower_text("text").alias("text"))
+    cleaned = lowered.select("file_id", *(replace_patterns("text", rule[0]).alias(run) for run, rule in rules.items()))
+    of_run = lambda text, old, new: F.struct(F.col(text).alias("text"), F.lit(old).alias("old"), F.lit(new).alias("new"))
+    texts = F.when(F.col("old") == F.col("new"), F.array(of_run("old", 1, 1))).otherwise(F.array(of_run("old", 1, 0), of_run("new", 0, 1)))
+    tokens = split_tokens(cleaned.select("file_id", F.inline(texts)), "text", "word", pos=None)
+    found = keep_words(tokens, None, corpus.min_length, "word")
+    counts = found.groupBy("file_id", "word").agg(*(F.sum(run).alias(run) for run in rules))
     stored = fresh_dir(spark, "list-change")
-    write_counts(corpus.folder.attach(counts, "path").select("run", "path", "word", "cnt"), stored)
+    write_counts(corpus.folder.attach(counts, "path").select("path", "word", *rules), stored)
 
     labels = document_labels(corpus)
     reports = []
-    for run in rules:
-        own = spark.read.parquet(stored).filter(F.col("run") == run).drop("run")
+    for run, (_, stop) in rules.items():
+        own = spark.read.parquet(stored).filter(F.col(run) > 0).select("path", "word", F.col(run).alias("cnt"))
+        own = remove_stop_words(own, stop, "word")
         reports.append(report_rows(corpus_ranking(own, k), document_ranking(own, labels, k)).withColumn("run", F.lit(run)))
     of = lambda value, run: F.max(F.when(F.col("run") == run, F.col(value))).alias(f"{run}_{value}")
     return reports[0].unionByName(reports[1]).groupBy("scope", "label", "word").agg(

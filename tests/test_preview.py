@@ -39,3 +39,13 @@ def test_lists_that_cannot_be_used(spark, scratch):
     for patterns, lists in [("extended", ["default"]), ("none", ["default"]), ("fine", ["default", "de"]), ("fine", ["fr"])]:
         with pytest.raises(ListError):
             preview_list_change(spark, corpus, patterns, lists)
+
+
+def test_each_word_of_a_document_is_counted_in_one_row(spark, scratch, monkeypatch):
+    from lexitally.plans import preview
+
+    kept, write = [], preview.write_counts
+    monkeypatch.setattr(preview, "write_counts", lambda counts, path: (kept.append(path), write(counts, path)))
+    preview_list_change(spark, _corpus(spark, f"{scratch}/c", [("de", "mit")], [("extended", ","), ("extended", "’")]), stop_lists=["default", "de"])
+    rows = [tuple(r) for r in spark.read.parquet(*kept).filter("path like '%log.txt'").collect()]
+    assert sorted(r[1:] for r in rows) == [("keel", 3, 3), ("mit", 1, 1), ("ship", 1, 2), ("ship’s", 1, 0), ("the", 2, 2)]
