@@ -38,6 +38,7 @@ from lexitally.session import (
     listing_fingerprint,
     path_exists,
     read_small_file,
+    stored_table,
     write_small_file,
 )
 from lexitally.sinks.text import write_counts, write_report, write_reports_by
@@ -332,7 +333,7 @@ def document_reports(spark: SparkSession, tables_dir: str, output_dir: str | Non
     write_counts(corpus.counts_by_doc(), f"{out}/counts")
     doc_counts = spark.read.parquet(f"{out}/counts")
     labels = document_labels(corpus)
-    ranked = document_ranking(doc_counts, labels, k)
+    ranked = stored_table(document_ranking(doc_counts, labels, k))  # for the files and for the caller
     write_reports_by(ranked, f"{out}/by_doc", "label")
     collisions(labels).write.parquet(f"{out}/skipped")
     return ranked

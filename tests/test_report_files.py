@@ -40,3 +40,10 @@ def test_a_file_for_each_report_starts_no_processes(spark, tmp_path):
     assert not list((tmp_path / "reports").glob("label=*/.*"))
     write_reports_by(rows.filter("label = 'a'"), out, mode="overwrite")
     assert names("reports") == {"label=a"}
+
+
+def test_the_document_ranking_is_computed_once(spark, tmp_path):
+    from lexitally.plans.report import document_reports
+
+    ranked = document_reports(spark, tables("sf0.001"), str(tmp_path / "out"))
+    assert "Window" not in ranked._jdf.queryExecution().toString() and ranked.count()
