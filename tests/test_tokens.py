@@ -114,3 +114,13 @@ def test_fused_patterns_equal_sequential_regex(spark, text):
         sequential = F.regexp_replace(sequential, p, " ")
     fused, plain = df.select(replace_patterns("t", patterns), sequential).first()
     assert fused == plain
+
+
+@pytest.mark.parametrize("patterns", [PUNCT_PATTERNS, None, ["\\-", "e+", "\\.", "«", "x", "\\]", "-", "^"]])
+def test_words_without_positions_are_found_by_one_search(spark, patterns):
+    texts = [t for t, _, _ in CASES] + ["a-b sEEn x-ray [x]keel^keel «mast» +12 -7x 𝔞𝔟𝔠.𝔞𝔟", "x" * 5000 + " keel" * 5000]
+    lines = spark.createDataFrame(list(enumerate(texts)), "line_no BIGINT, text STRING")
+    found = words(lines, patterns, None, with_pos=False)
+    placed = words(lines, patterns, None, with_pos=True).select("line_no", "word")
+    assert sorted(found.collect()) == sorted(placed.collect()) != []
+    assert "regexp_extract_all" in found._jdf.queryExecution().optimizedPlan().toString()
