@@ -151,11 +151,16 @@ def corpus_ranking(doc_counts: DataFrame, k: int = K) -> DataFrame:
 
 
 def document_ranking(doc_counts: DataFrame, labels: DataFrame, k: int = K, more: Sequence[str] = ()) -> DataFrame:
-    """label, rank, word, cnt, `more`, line per document whose label no other document shares."""
+    """label, rank, word, cnt, `more`, line per document whose label no other document shares.
+
+    Paths begin alike, so sorting by them alone compares whole strings; a hash in front tells
+    most documents apart at once.
+    """
     shared = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
     unique = labels.join(shared.select("label"), "label", "left_anti").select("path", "label")
-    ranked = top_terms_by(doc_counts, ["path"], k)
-    named = ranked.join(broadcast_if_small(unique), "path")
+    key, hashed = ["path_hash", "path"], {"path_hash": F.xxhash64("path")}
+    ranked = top_terms_by(doc_counts.withColumns(hashed), key, k)
+    named = ranked.join(broadcast_if_small(unique.withColumns(hashed)), key)
     return named.select("label", "rank", "word", "cnt", *more, report_line("rank", "word", "cnt").alias("line"))
 
 

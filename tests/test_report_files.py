@@ -47,3 +47,14 @@ def test_the_document_ranking_is_computed_once(spark, tmp_path):
 
     ranked = document_reports(spark, tables("sf0.001"), str(tmp_path / "out"))
     assert "Window" not in ranked._jdf.queryExecution().toString() and ranked.count()
+
+
+def test_documents_are_told_apart_by_a_number_before_their_paths(spark):
+    from lexitally.plans.report import document_ranking
+
+    counts = spark.createDataFrame([(f"/corpus/logs/{d}.txt", w, c) for d in "ab" for w, c in (("keel", 1), ("mast", 3), ("oar", 3))], "path string, word string, cnt long")
+    labels = spark.createDataFrame([(f"/corpus/logs/{d}.txt", d) for d in "ab"], "path string, label string")
+    ranked = document_ranking(counts, labels, 2)
+    assert sorted(r.line for r in ranked.collect()) == ["1: mast, 3"] * 2 + ["2: oar, 3"] * 2
+    assert ranked.columns == ["label", "rank", "word", "cnt", "line"]
+    assert "Sort [path_hash" in ranked._jdf.queryExecution().executedPlan().toString()
