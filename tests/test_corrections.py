@@ -78,3 +78,14 @@ def test_a_file_with_very_many_lines_is_split(spark, tmp_path):
     finally:
         for key in low:
             spark.conf.unset(key)
+
+
+def test_a_task_gets_whole_stretches_of_a_document(spark):
+    lines = spark.range(12_000).selectExpr("id % 4 AS file_id", "id div 4 AS line_no", "string(id) AS text")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        dealt = lines_of(lines, lines.select("file_id").distinct(), n_files=10**9).withColumn("task", F.spark_partition_id())
+        stretches = dealt.selectExpr("file_id", "line_no div 1000 AS stretch", "task").distinct().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(stretches) == 12 and len({r.task for r in stretches}) > 1
