@@ -124,3 +124,14 @@ def test_words_without_positions_are_found_by_one_search(spark, patterns):
     placed = words(lines, patterns, None, with_pos=True).select("line_no", "word")
     assert sorted(found.collect()) == sorted(placed.collect()) != []
     assert "regexp_extract_all" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_tokens_that_can_be_integers_are_searched_for_digits(spark):
+    from lexitally.functions.text import is_integer
+
+    tokens = ["", "+", "-", "12", "+12", "-0", "1-2", "12a", ":12", "keel", "١٢", None]
+    df = spark.createDataFrame([(t,) for t in tokens], "token STRING")
+    kept = df.filter(is_integer("token"))
+    assert [r.token for r in kept.collect()] == ["", "+", "-", "12", "+12", "-0"]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("< :") < plan.index("RLIKE")
